@@ -9,11 +9,13 @@ and no member is ever held whole as text.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,6 +127,9 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     archive gives one status row (member NULL) telling whether it could be
     read, followed by one row per line of its trip members.
     """
+    # The unpacking code travels with the task, so executors need only
+    # Python's standard library and pandas, not this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return archives.select("path", "content").mapInPandas(_unpack_partition, UNPACKED_SCHEMA)
 
 
