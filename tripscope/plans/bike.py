@@ -279,3 +279,289 @@ def bike_duration_reports(spark: SparkSession, data_dir: str, out_dir: str | Non
         write_report_csv(report, f"{out}/{name}", trends.REPORT_ORDER[name])
     return trends.stack_reports(reports, trends.DURATION_REPORT_COLUMNS)
 
+
+
+# --------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the stored tables (registered as views named
+# bike_lines, ride_trips, ride_trips_legacy) that state what the jobs
+# above return.  The tests run each job and its statement on the same
+# tables and compare the rows.
+
+_TIME_OK = (
+    "regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
+    " AND substr({t}, 12, 2) < '24'"
+)
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _time_sql(text: str) -> str:
+    return f"CASE WHEN {_TIME_OK.format(t=text)} THEN TRY_CAST({text} AS TIMESTAMP) END"
+
+
+def _coordinate_sql(text: str) -> str:
+    trimmed = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({trimmed}, '{_NUMBER}') THEN TRY_CAST({trimmed} AS DOUBLE) END"
+
+
+# Every export line with its first failing rule (NULL when kept) and the
+# six trip columns as the checks read them.
+CLASSIFIED_BIKE_LINES_SQL = f"""
+WITH split AS (
+  SELECT source_file, line_no, value,
+         string_split(regexp_replace(value, ',+$', ''), ',') AS f
+  FROM bike_lines
+), texts AS (
+  SELECT *, len(f) AS n,
+    CASE WHEN len(f) = 13 THEN f[3] ELSE substr(f[2], 2, 19) END AS st,
+    CASE WHEN len(f) = 13 THEN left(f[4], length(f[3])) ELSE substr(f[3], 2, 19) END AS et,
+    CASE WHEN len(f) = 13 THEN f[9] ELSE f[6] END AS c1,
+    CASE WHEN len(f) = 13 THEN f[10] ELSE f[7] END AS c2,
+    CASE WHEN len(f) = 13 THEN f[11] ELSE f[10] END AS c3,
+    CASE WHEN len(f) = 13 THEN f[12] ELSE f[11] END AS c4
+  FROM split
+), parsed AS (
+  SELECT *, {_time_sql("st")} AS start_time, {_time_sql("et")} AS end_time FROM texts
+)
+SELECT source_file, line_no, value,
+  CASE WHEN n NOT IN (13, 15) THEN 'field_count'
+       WHEN (n = 13 AND contains(f[1], 'ride')) OR (n = 15 AND contains(f[1], 'duration')) THEN 'header'
+       WHEN start_time IS NULL OR end_time IS NULL THEN 'bad_timestamp'
+       WHEN end_time <= start_time THEN 'non_positive_duration'
+  END AS reject_reason,
+  start_time, end_time,
+  {_coordinate_sql("c1")} AS start_lat, {_coordinate_sql("c2")} AS start_lng,
+  {_coordinate_sql("c3")} AS end_lat, {_coordinate_sql("c4")} AS end_lng
+FROM parsed
+"""
+
+# Prefix giving later statements the views ``classified``, ``clean`` (the
+# kept trips) and ``trip`` (clean trips with calendar parts and minutes).
+CLEAN_TRIPS_CTE_SQL = f"""
+WITH classified AS ({CLASSIFIED_BIKE_LINES_SQL}),
+clean AS (
+  SELECT start_time, end_time, start_lat, start_lng, end_lat, end_lng
+  FROM classified WHERE reject_reason IS NULL
+),
+trip AS (
+  SELECT *, CAST(year(start_time) AS INT) AS year, CAST(month(start_time) AS INT) AS month,
+         CAST(day(start_time) AS INT) AS day, CAST(hour(start_time) AS INT) AS hour,
+         CAST(floor(date_diff('second', start_time, end_time) / 60) AS BIGINT) AS duration_min,
+         strftime(start_time, '%Y-%m-%d %H:%M:%S') AS ts_text,
+         CASE WHEN hour(start_time) < 3 THEN '1. 0-3' WHEN hour(start_time) < 6 THEN '2. 3-6'
+              WHEN hour(start_time) < 9 THEN '3. 6-9' WHEN hour(start_time) < 12 THEN '4. 9-12'
+              WHEN hour(start_time) < 15 THEN '5. 12-15' WHEN hour(start_time) < 18 THEN '6. 15-18'
+              WHEN hour(start_time) < 21 THEN '7. 18-21' ELSE '8. 21-24' END AS hour_band
+  FROM clean
+)
+"""
+
+CLEAN_BIKE_TRIPS_SQL = CLEAN_TRIPS_CTE_SQL + "SELECT * FROM clean"
+
+BIKE_LINE_REJECTS_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + "SELECT source_file, line_no, value, reject_reason FROM classified WHERE reject_reason IS NOT NULL"
+)
+
+BIKE_REJECT_SUMMARY_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + """
+SELECT o.outcome, CAST(count(c.outcome) AS BIGINT) AS lines
+FROM (VALUES ('kept'), ('field_count'), ('header'), ('bad_timestamp'), ('non_positive_duration')) AS o(outcome)
+LEFT JOIN (SELECT coalesce(reject_reason, 'kept') AS outcome FROM classified) AS c USING (outcome)
+GROUP BY o.outcome
+"""
+)
+
+BIKE_LAYOUT_CENSUS_SQL = """
+WITH split AS (
+  SELECT source_file, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM bike_lines
+)
+SELECT source_file, CAST(count(*) AS BIGINT) AS lines,
+  CAST(sum(CASE WHEN len(f) = 13 THEN 1 ELSE 0 END) AS BIGINT) AS current_lines,
+  CAST(sum(CASE WHEN len(f) = 15 THEN 1 ELSE 0 END) AS BIGINT) AS legacy_lines,
+  CAST(sum(CASE WHEN len(f) NOT IN (13, 15) THEN 1 ELSE 0 END) AS BIGINT) AS other_lines,
+  CAST(sum(CASE WHEN (len(f) = 13 AND contains(f[1], 'ride'))
+                  OR (len(f) = 15 AND contains(f[1], 'duration')) THEN 1 ELSE 0 END) AS BIGINT) AS header_lines
+FROM split GROUP BY source_file
+"""
+
+BIKE_TRIP_SECONDS_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + "SELECT start_time, end_time, CAST(date_diff('second', start_time, end_time) AS BIGINT) AS duration_sec FROM clean"
+)
+
+BIKE_LATE_TRIPS_BY_FILE_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + """
+SELECT source_file, CAST(count(*) AS BIGINT) AS trips,
+  CAST(sum(CASE WHEN strftime(start_time, '%Y%m') <> substr(source_file, 1, 6) THEN 1 ELSE 0 END) AS BIGINT)
+    AS other_month_trips
+FROM classified WHERE reject_reason IS NULL GROUP BY source_file
+"""
+)
+
+BIKE_COUNT_TOTAL_SQL = (
+    CLEAN_TRIPS_CTE_SQL + "SELECT 'Total number of records: ' AS label, CAST(count(*) AS BIGINT) AS trips FROM clean"
+)
+
+
+def _key_count_sql(name: str, start: int, length: int) -> str:
+    return (
+        CLEAN_TRIPS_CTE_SQL
+        + f"SELECT substr(ts_text, {start}, {length}) AS {name}, CAST(count(*) AS BIGINT) AS trips "
+        + "FROM trip GROUP BY 1"
+    )
+
+
+BIKE_COUNT_BY_YEAR_SQL = _key_count_sql("year_key", 1, 4)
+BIKE_COUNT_BY_MONTH_SQL = _key_count_sql("month_key", 6, 2)
+BIKE_COUNT_BY_YEAR_MONTH_SQL = _key_count_sql("year_month_key", 1, 7)
+BIKE_COUNT_BY_HOUR_SQL = _key_count_sql("hour_key", 12, 2)
+
+BIKE_COUNT_PROFILES_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + """
+SELECT 'total' AS profile, 'Total number of records: ' AS key, CAST(count(*) AS BIGINT) AS trips FROM trip
+UNION ALL SELECT 'year', substr(ts_text, 1, 4), count(*) FROM trip GROUP BY 2
+UNION ALL SELECT 'month', substr(ts_text, 6, 2), count(*) FROM trip GROUP BY 2
+UNION ALL SELECT 'year_month', substr(ts_text, 1, 7), count(*) FROM trip GROUP BY 2
+UNION ALL SELECT 'hour', substr(ts_text, 12, 2), count(*) FROM trip GROUP BY 2
+"""
+)
+
+BIKE_HOURLY_SUMMARY_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + """
+SELECT CAST(start_time AS DATE) AS trip_date, hour, CAST(count(*) AS BIGINT) AS trips,
+  CAST(sum(duration_min) AS BIGINT) AS duration_min_sum, max(duration_min) AS duration_min_max
+FROM trip GROUP BY 1, 2
+"""
+)
+
+BIKE_TOP_START_POINTS_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, start_lat, start_lng) AS INT) AS rank,
+         start_lat, start_lng, CAST(count(*) AS BIGINT) AS trips
+  FROM clean WHERE start_lat IS NOT NULL AND start_lng IS NOT NULL
+  GROUP BY start_lat, start_lng
+) WHERE rank <= 20
+"""
+)
+
+BIKE_COUNT_BY_WEEKDAY_HOUR_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + "SELECT CAST(dayofweek(start_time) + 1 AS INT) AS weekday, hour, CAST(count(*) AS BIGINT) AS trips "
+    + "FROM trip GROUP BY 1, 2"
+)
+
+_CHANGE = "coalesce({v} - lag({v}) OVER (ORDER BY {o}), 0) / nullif(lag({v}) OVER (ORDER BY {o}), 0) * 100"
+
+_YEARLY_VOLUME = """
+SELECT year, trips, avg_monthly_trips, avg_daily_trips,
+  {monthly} AS monthly_change_pct, {daily} AS daily_change_pct
+FROM (
+  SELECT year, CAST(count(*) AS BIGINT) AS trips,
+    CAST(floor(count(*) / CASE year WHEN 2019 THEN 11 WHEN 2020 THEN 12 WHEN 2021 THEN 12 WHEN 2022 THEN 5 END)
+         AS BIGINT) AS avg_monthly_trips,
+    CAST(floor(count(*) / CASE year WHEN 2019 THEN 333 WHEN 2020 THEN 365 WHEN 2021 THEN 365 WHEN 2022 THEN 150 END)
+         AS BIGINT) AS avg_daily_trips
+  FROM trip GROUP BY year
+) AS y
+""".format(
+    monthly=_CHANGE.format(v="avg_monthly_trips", o="year"), daily=_CHANGE.format(v="avg_daily_trips", o="year")
+)
+VOLUME_TREND_YEARLY_SQL = CLEAN_TRIPS_CTE_SQL + _YEARLY_VOLUME
+
+_MONTHLY_VOLUME = """
+SELECT year, month, trips, avg_daily_trips, {change} AS change_pct
+FROM (
+  SELECT year, month, CAST(count(*) AS BIGINT) AS trips,
+         CAST(floor(count(*) / max(day)) AS BIGINT) AS avg_daily_trips
+  FROM trip GROUP BY year, month
+) AS m
+""".format(change=_CHANGE.format(v="avg_daily_trips", o="year, month"))
+VOLUME_TREND_MONTHLY_SQL = CLEAN_TRIPS_CTE_SQL + _MONTHLY_VOLUME
+
+_BAND_VOLUME = """
+SELECT hour_band, trips, avg_hourly_trips, {change} AS change_pct
+FROM (
+  SELECT hour_band, CAST(count(*) AS BIGINT) AS trips, CAST(floor(count(*) / 3) AS BIGINT) AS avg_hourly_trips
+  FROM trip GROUP BY hour_band
+) AS b
+""".format(change=_CHANGE.format(v="avg_hourly_trips", o="hour_band"))
+VOLUME_TREND_HOUR_BAND_SQL = CLEAN_TRIPS_CTE_SQL + _BAND_VOLUME
+
+
+def _duration_sql(keys: str, order: str) -> str:
+    return """
+SELECT {keys}, trips, avg_duration_min, max_duration_min, {change} AS change_pct
+FROM (
+  SELECT {keys}, CAST(count(*) AS BIGINT) AS trips, avg(duration_min) AS avg_duration_min,
+         max(duration_min) AS max_duration_min
+  FROM trip GROUP BY {keys}
+) AS d
+""".format(keys=keys, change=_CHANGE.format(v="avg_duration_min", o=order))
+
+
+DURATION_TREND_YEARLY_SQL = CLEAN_TRIPS_CTE_SQL + _duration_sql("year", "year")
+DURATION_TREND_MONTHLY_SQL = CLEAN_TRIPS_CTE_SQL + _duration_sql("year, month", "year, month")
+DURATION_TREND_HOUR_BAND_SQL = CLEAN_TRIPS_CTE_SQL + _duration_sql("hour_band", "hour_band")
+
+YEARLY_TRIP_RATES_CALENDAR_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + """
+, span AS (
+  SELECT CAST(date_trunc('month', min(start_time)) AS DATE) AS first_day,
+         CAST(last_day(max(start_time)) AS DATE) AS last_day FROM trip
+), yearly AS (
+  SELECT year, CAST(count(*) AS BIGINT) AS trips FROM trip GROUP BY year
+), bounded AS (
+  SELECT year, trips,
+    greatest(make_date(year, 1, 1), first_day) AS d0, least(make_date(year, 12, 31), last_day) AS d1
+  FROM yearly, span
+)
+SELECT year, trips,
+  CAST((year(d1) * 12 + month(d1)) - (year(d0) * 12 + month(d0)) + 1 AS INT) AS months,
+  CAST(date_diff('day', d0, d1) + 1 AS INT) AS days,
+  CAST(floor(trips / ((year(d1) * 12 + month(d1)) - (year(d0) * 12 + month(d0)) + 1)) AS BIGINT)
+    AS avg_monthly_trips,
+  CAST(floor(trips / (date_diff('day', d0, d1) + 1)) AS BIGINT) AS avg_daily_trips
+FROM bounded
+"""
+)
+
+BIKE_VOLUME_REPORTS_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + f"""
+, yearly AS ({_YEARLY_VOLUME}), monthly AS ({_MONTHLY_VOLUME}), banded AS ({_BAND_VOLUME})
+SELECT 'yearly' AS report, year, CAST(NULL AS INT) AS month, CAST(NULL AS VARCHAR) AS hour_band, trips,
+  avg_monthly_trips, avg_daily_trips, CAST(NULL AS BIGINT) AS avg_hourly_trips,
+  monthly_change_pct, daily_change_pct, CAST(NULL AS DOUBLE) AS hourly_change_pct FROM yearly
+UNION ALL
+SELECT 'monthly', year, month, NULL, trips, NULL, avg_daily_trips, NULL, NULL, change_pct, NULL FROM monthly
+UNION ALL
+SELECT 'hour_band', NULL, NULL, hour_band, trips, NULL, NULL, avg_hourly_trips, NULL, NULL, change_pct FROM banded
+"""
+)
+
+BIKE_DURATION_REPORTS_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + f"""
+, yearly AS ({_duration_sql("year", "year")}),
+monthly AS ({_duration_sql("year, month", "year, month")}),
+banded AS ({_duration_sql("hour_band", "hour_band")})
+SELECT 'yearly' AS report, year, CAST(NULL AS INT) AS month, CAST(NULL AS VARCHAR) AS hour_band, trips,
+  avg_duration_min, max_duration_min, change_pct FROM yearly
+UNION ALL SELECT 'monthly', year, month, NULL, trips, avg_duration_min, max_duration_min, change_pct FROM monthly
+UNION ALL SELECT 'hour_band', NULL, NULL, hour_band, trips, avg_duration_min, max_duration_min, change_pct FROM banded
+"""
+)
+
+CLEAN_TRIP_FILE_ROUNDTRIP_SQL = CLEAN_BIKE_TRIPS_SQL
+
+BIKE_MONTHLY_COUNTS_SQL = (
+    CLEAN_TRIPS_CTE_SQL + "SELECT year, month, CAST(count(*) AS BIGINT) AS trips FROM trip GROUP BY year, month"
+)

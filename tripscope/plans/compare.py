@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.operators import compare, forecast
+from tripscope.plans.bike import CLEAN_TRIPS_CTE_SQL as _BIKE_CTE
 from tripscope.plans.bike import trip_facts as bike_facts
+from tripscope.plans.rides import ENRICHED_CTE_SQL as _RIDE_CTE
 from tripscope.plans.rides import ride_facts
 
 
@@ -30,3 +32,40 @@ def ride_monthly_volume_forecast(spark: SparkSession, data_dir: str, horizon: in
         forecast.monthly_series(ride_facts(spark, data_dir), "ride")
     )
     return forecast.forecast_monthly_volume(history, horizon)
+
+
+# --------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the stored tables stating what the jobs return.
+# They reuse the bike and ride statements' views (``trip`` and ``picked``).
+
+_BOTH_CTE = _BIKE_CTE + "," + _RIDE_CTE.strip()[len("WITH"):]
+
+BIKE_VS_RIDE_MONTHLY_SQL = _BOTH_CTE + """
+, b AS (SELECT year, month, count(*) AS n FROM trip GROUP BY 1, 2),
+r AS (SELECT year, month, count(*) AS n FROM picked GROUP BY 1, 2)
+SELECT coalesce(b.year, r.year) AS year, coalesce(b.month, r.month) AS month,
+  CAST(coalesce(b.n, 0) AS BIGINT) AS bike_trip_count, CAST(coalesce(r.n, 0) AS BIGINT) AS ride_trip_count,
+  coalesce(b.n, 0) / (coalesce(b.n, 0) + coalesce(r.n, 0)) * 100 AS bike_share_pct
+FROM b FULL OUTER JOIN r ON b.year = r.year AND b.month = r.month
+"""
+
+BIKE_VS_RIDE_HOUR_BAND_SQL = _BOTH_CTE + """
+, bands AS (SELECT * FROM (VALUES ('0-3', 0), ('3-6', 1), ('6-9', 2), ('9-12', 3), ('12-15', 4), ('15-18', 5),
+                                  ('18-21', 6), ('21-24', 7)) AS t(hour_band, i)),
+b AS (SELECT CAST(floor(hour / 3) AS INT) AS i, count(*) AS n FROM trip GROUP BY 1),
+r AS (SELECT CAST(floor(hour / 3) AS INT) AS i, count(*) AS n FROM picked GROUP BY 1)
+SELECT bands.hour_band, CAST(coalesce(b.n, 0) AS BIGINT) AS bike_trip_count,
+       CAST(coalesce(r.n, 0) AS BIGINT) AS ride_trip_count
+FROM bands LEFT JOIN b ON b.i = bands.i LEFT JOIN r ON r.i = bands.i
+"""
+
+BIKE_VS_RIDE_DURATION_MONTHLY_SQL = _BOTH_CTE + """
+, b AS (SELECT year, month, count(*) AS n, avg(duration_min) AS m FROM trip GROUP BY 1, 2),
+r AS (SELECT year, month, count(*) AS n, avg(duration_min) AS m FROM picked WHERE duration_min IS NOT NULL
+      GROUP BY 1, 2)
+SELECT coalesce(b.year, r.year) AS year, coalesce(b.month, r.month) AS month,
+  CAST(coalesce(b.n, 0) AS BIGINT) AS bike_trip_count, CAST(coalesce(r.n, 0) AS BIGINT) AS ride_trip_count,
+  b.m AS bike_avg_min, r.m AS ride_avg_min, b.m / nullif(r.m, 0) AS ratio
+FROM b FULL OUTER JOIN r ON b.year = r.year AND b.month = r.month
+"""

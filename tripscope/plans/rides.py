@@ -308,3 +308,191 @@ def upsert_ride_month_partitions(spark: SparkSession, data_dir: str, out_dir: st
     out = _run_dir(spark, "upsert_ride_month_partitions", out_dir)
     deliveries = [table_path(data_dir, RIDE_TABLES["legacy"]), table_path(data_dir, RIDE_TABLES["current"])]
     return upsert_ride_deliveries(spark, f"{out}/store", deliveries)
+
+
+# --------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the stored tables (views ride_trips and
+# ride_trips_legacy) stating what the jobs above return.
+
+_RIDE_COLUMNS_SQL = ", ".join(RIDE_COLUMNS)
+
+# Both layouts in one schema; columns a layout lacks are NULL.
+RIDE_HISTORY_SQL = f"""
+SELECT {_RIDE_COLUMNS_SQL}, source FROM (
+  SELECT *, 'legacy' AS source FROM ride_trips_legacy
+  UNION ALL BY NAME
+  SELECT *, 'current' AS source FROM ride_trips
+)
+"""
+
+RECONCILE_RIDE_LAYOUTS_SQL = f"SELECT {_RIDE_COLUMNS_SQL} FROM ({RIDE_HISTORY_SQL})"
+
+_ENRICHED_SELECT = """
+SELECT pickup_datetime, trip_miles, shared_request_flag, shared_match_flag,
+  CAST(floor(date_diff('second', date_trunc('second', pickup_datetime), date_trunc('second', dropoff_datetime)) / 60)
+       AS BIGINT) AS duration_min,
+  CAST(pickup_datetime AS DATE) AS trip_date,
+  CAST(year(pickup_datetime) AS INT) AS year, CAST(month(pickup_datetime) AS INT) AS month,
+  CAST(day(pickup_datetime) AS INT) AS day, CAST(dayofweek(pickup_datetime) + 1 AS INT) AS weekday,
+  CAST(hour(pickup_datetime) AS INT) AS hour,
+  CASE hvfhs_license_num WHEN 'HV0003' THEN 'Uber' WHEN 'HV0005' THEN 'Lyft' ELSE 'Others' END AS company,
+  coalesce(base_passenger_fare, 0) + coalesce(tolls, 0) + coalesce(bcf, 0) + coalesce(sales_tax, 0)
+    + coalesce(congestion_surcharge, 0) + coalesce(airport_fee, 0) + coalesce(tips, 0) AS total_fee
+"""
+
+ENRICH_RIDE_TRIPS_SQL = f"{_ENRICHED_SELECT} FROM ({RIDE_HISTORY_SQL})"
+
+# Prefix giving later statements the views ``history``, ``enriched`` (with
+# ``hour_band``) and ``picked`` (enriched rides with a pickup time).
+ENRICHED_CTE_SQL = f"""
+WITH history AS ({RIDE_HISTORY_SQL}),
+enriched AS (
+  SELECT *, CASE WHEN hour < 3 THEN '0-3' WHEN hour < 6 THEN '3-6' WHEN hour < 9 THEN '6-9'
+                 WHEN hour < 12 THEN '9-12' WHEN hour < 15 THEN '12-15' WHEN hour < 18 THEN '15-18'
+                 WHEN hour < 21 THEN '18-21' ELSE '21-24' END AS hour_band
+  FROM ({_ENRICHED_SELECT} FROM history)
+),
+picked AS (SELECT * FROM enriched WHERE pickup_datetime IS NOT NULL)
+"""
+
+UPSERT_RIDE_MONTH_PARTITIONS_SQL = ENRICH_RIDE_TRIPS_SQL
+
+PREVIEW_ENRICHED_RIDES_SQL = (
+    ENRICHED_CTE_SQL
+    + """
+SELECT pickup_datetime, trip_miles, shared_request_flag, shared_match_flag, duration_min, trip_date, year,
+       month, day, weekday, hour, company, total_fee
+FROM enriched
+ORDER BY pickup_datetime NULLS FIRST, duration_min NULLS FIRST, total_fee NULLS FIRST, trip_miles NULLS FIRST,
+         company NULLS FIRST, shared_request_flag NULLS FIRST, shared_match_flag NULLS FIRST
+LIMIT 3
+"""
+)
+
+DEDUPE_RIDE_TRIPS_SQL = f"SELECT DISTINCT {_RIDE_COLUMNS_SQL} FROM ({RIDE_HISTORY_SQL})"
+
+RIDE_DATA_QUALITY_SQL = f"""
+WITH copies AS (
+  SELECT {_RIDE_COLUMNS_SQL}, source, count(*) AS n FROM ({RIDE_HISTORY_SQL}) GROUP BY ALL
+)
+SELECT source, CAST(year(pickup_datetime) AS INT) AS year, CAST(month(pickup_datetime) AS INT) AS month,
+  CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n - 1) AS BIGINT) AS repeated_rows,
+  CAST(sum(CASE WHEN dropoff_datetime IS NULL THEN n ELSE 0 END) AS BIGINT) AS null_dropoff,
+  CAST(sum(CASE WHEN dropoff_datetime <= pickup_datetime THEN n ELSE 0 END) AS BIGINT) AS non_positive_duration,
+  CAST(sum(CASE WHEN pickup_datetime < TIMESTAMP '2019-02-01 00:00:00'
+                  OR pickup_datetime >= TIMESTAMP '2022-07-01 00:00:00' THEN n ELSE 0 END) AS BIGINT) AS out_of_range,
+  CAST(sum(CASE WHEN hvfhs_license_num IN ('HV0003', 'HV0005') THEN 0 ELSE n END) AS BIGINT) AS unknown_company,
+  CAST(sum(CASE WHEN base_passenger_fare < 0 THEN n ELSE 0 END) AS BIGINT) AS negative_fare
+FROM copies GROUP BY 1, 2, 3
+"""
+
+
+def _profile_sql(keys: str, counted: str) -> str:
+    return ENRICHED_CTE_SQL + f"SELECT {keys}, CAST(count({counted}) AS BIGINT) AS trips FROM enriched GROUP BY {keys}"
+
+
+RIDE_COUNT_BY_YEAR_COMPANY_SQL = _profile_sql("year, company", "hour")
+RIDE_COUNT_BY_YEAR_SQL = _profile_sql("year", "hour")
+RIDE_COUNT_BY_MONTH_SQL = _profile_sql("month", "hour")
+RIDE_COUNT_BY_HOUR_SQL = _profile_sql("hour", "*")
+RIDE_COUNT_BY_HOUR_BAND_SQL = _profile_sql("hour_band", "*")
+RIDE_COUNT_BY_YEAR_MONTH_SQL = _profile_sql("year, month", "*")
+RIDE_COUNT_SHARED_BY_MONTH_SQL = _profile_sql("year, month, shared_request_flag", "*")
+RIDE_COUNT_BY_WEEKDAY_SQL = _profile_sql("weekday", "hour")
+RIDE_COUNT_BY_YEAR_WEEKDAY_SQL = _profile_sql("year, weekday", "hour")
+
+_PROFILE_ROWS = [
+    ("year_company", "year, company", "hour"),
+    ("year", "year", "hour"),
+    ("month", "month", "hour"),
+    ("hour", "hour", "*"),
+    ("hour_band", "hour_band", "*"),
+    ("year_month", "year, month", "*"),
+    ("shared_by_month", "year, month, shared_request_flag", "*"),
+    ("weekday", "weekday", "hour"),
+    ("year_weekday", "year, weekday", "hour"),
+]
+_PROFILE_KEYS = ["year", "month", "weekday", "hour", "hour_band", "company", "shared_request_flag"]
+
+
+def _profiling_part(name: str, keys: str, counted: str) -> str:
+    used = [k.strip() for k in keys.split(",")]
+    cols = ", ".join(k if k in used else f"NULL AS {k}" for k in _PROFILE_KEYS)
+    return f"SELECT '{name}' AS profile, {cols}, CAST(count({counted}) AS BIGINT) AS trips FROM enriched GROUP BY {keys}"
+
+
+RIDE_PROFILING_SQL = ENRICHED_CTE_SQL + "\nUNION ALL\n".join(_profiling_part(*p) for p in _PROFILE_ROWS)
+
+RIDE_COUNT_BY_WEEKDAY_HOUR_SQL = (
+    ENRICHED_CTE_SQL + "SELECT weekday, hour, CAST(count(*) AS BIGINT) AS trips FROM picked GROUP BY 1, 2"
+)
+
+_CHANGE = "coalesce({v} - lag({v}) OVER (ORDER BY {o}), 0) / nullif(lag({v}) OVER (ORDER BY {o}), 0) * 100"
+
+RIDE_VOLUME_TREND_MONTHLY_SQL = ENRICHED_CTE_SQL + """
+SELECT year, month, trips, avg_daily_trips, {c} AS change_pct FROM (
+  SELECT year, month, CAST(count(*) AS BIGINT) AS trips, CAST(floor(count(*) / max(day)) AS BIGINT) AS avg_daily_trips
+  FROM picked GROUP BY year, month)
+""".format(c=_CHANGE.format(v="avg_daily_trips", o="year, month"))
+
+_BAND_START = "CAST(split_part(hour_band, '-', 1) AS INT)"
+
+RIDE_VOLUME_TREND_HOUR_BAND_SQL = ENRICHED_CTE_SQL + """
+SELECT hour_band, trips, avg_hourly_trips, {c} AS change_pct FROM (
+  SELECT hour_band, CAST(count(*) AS BIGINT) AS trips, CAST(floor(count(*) / 3) AS BIGINT) AS avg_hourly_trips
+  FROM picked GROUP BY hour_band)
+""".format(c=_CHANGE.format(v="avg_hourly_trips", o=_BAND_START))
+
+
+def _ride_duration_sql(keys: str, order: str) -> str:
+    return ENRICHED_CTE_SQL + """
+SELECT {k}, trips, avg_duration_min, max_duration_min, {c} AS change_pct FROM (
+  SELECT {k}, CAST(count(*) AS BIGINT) AS trips, avg(duration_min) AS avg_duration_min,
+         max(duration_min) AS max_duration_min
+  FROM picked GROUP BY {k})
+""".format(k=keys, c=_CHANGE.format(v="avg_duration_min", o=order))
+
+
+RIDE_DURATION_TREND_YEARLY_SQL = _ride_duration_sql("year", "year")
+RIDE_DURATION_TREND_MONTHLY_SQL = _ride_duration_sql("year, month", "year, month")
+RIDE_DURATION_TREND_HOUR_BAND_SQL = _ride_duration_sql("hour_band", _BAND_START)
+
+RIDE_FEE_BY_COMPANY_MONTH_SQL = ENRICHED_CTE_SQL + """
+SELECT year, month, company, CAST(count(*) AS BIGINT) AS trips, sum(total_fee) AS fee_sum,
+       sum(total_fee) / count(*) AS fee_avg
+FROM picked GROUP BY 1, 2, 3
+"""
+
+RIDE_SHARED_SHARE_MONTHLY_SQL = ENRICHED_CTE_SQL + """
+SELECT year, month, CAST(count(*) AS BIGINT) AS trips,
+  CAST(sum(CASE WHEN shared_request_flag = 'Y' THEN 1 ELSE 0 END) AS BIGINT) AS shared_requests,
+  CAST(sum(CASE WHEN shared_request_flag IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unknown_flags,
+  sum(CASE WHEN shared_request_flag = 'Y' THEN 1 ELSE 0 END) / count(*) * 100 AS shared_pct
+FROM picked GROUP BY 1, 2
+"""
+
+RIDE_COMPANY_SHARE_MONTHLY_SQL = ENRICHED_CTE_SQL + """
+SELECT year, month, company, trips, month_trips, trips / month_trips * 100 AS share_pct FROM (
+  SELECT year, month, company, CAST(count(*) AS BIGINT) AS trips,
+         CAST(sum(count(*)) OVER (PARTITION BY year, month) AS BIGINT) AS month_trips
+  FROM picked GROUP BY 1, 2, 3)
+"""
+
+RIDE_HOURLY_SUMMARY_SQL = ENRICHED_CTE_SQL + """
+SELECT trip_date, hour, company, shared_request_flag, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(duration_min) AS BIGINT) AS duration_count, CAST(sum(duration_min) AS BIGINT) AS duration_sum,
+  max(duration_min) AS duration_max, sum(total_fee) AS fee_sum
+FROM enriched GROUP BY 1, 2, 3, 4
+"""
+
+TOP_PICKUP_ZONES_MONTHLY_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(year(pickup_datetime) AS INT) AS year, CAST(month(pickup_datetime) AS INT) AS month,
+    CAST(row_number() OVER (PARTITION BY year(pickup_datetime), month(pickup_datetime)
+                            ORDER BY count(*) DESC, pulocationid) AS INT) AS rank,
+    pulocationid, CAST(count(*) AS BIGINT) AS trips
+  FROM ({RIDE_HISTORY_SQL}) WHERE pickup_datetime IS NOT NULL
+  GROUP BY year(pickup_datetime), month(pickup_datetime), pulocationid
+) WHERE rank <= 10
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripscope.operators.enrichment import enrich_ride_trips
+from tripscope.plans.rides import ENRICHED_CTE_SQL as _ENRICHED_CTE
 from tripscope.schemas import ENRICHED_RIDE_SCHEMA, REQUIRED_RIDE_COLUMNS, RIDE_COLUMNS, RIDE_SCHEMA
 from tripscope.sources.rides import check_columns
 from tripscope.sources.workspace import new_run_dir, table_path
@@ -176,3 +177,13 @@ def stream_dedupe_ride_trips(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or new_run_dir(spark, "stream_dedupe_ride_trips")
     run_to_end(start_dedupe_ride_trips(spark, _sources(data_dir), out))
     return stored_distinct_rides(spark, out)
+
+
+# --------------------------------------------------------------- reference SQL
+
+# DuckDB statement over the stored ride tables stating the final counts.
+RIDE_HOURLY_COUNTS_SQL = (
+    _ENRICHED_CTE
+    + "SELECT date_trunc('hour', pickup_datetime) AS window_start, company, CAST(count(*) AS BIGINT) AS trips "
+    + "FROM picked GROUP BY 1, 2"
+)
