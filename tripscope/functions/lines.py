@@ -1,8 +1,8 @@
 """Expressions that take apart raw bike export lines.
 
 A line is split at every comma, quotes ignored, after its trailing commas
-are removed.  ``\\z`` anchors at the very end of the text: ``$`` would also
-match before a final carriage return and strip commas that are not last.
+are removed.  Only commas at the very end of the text count as trailing:
+a line ending in a comma and a carriage return keeps that comma.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tripscope.schemas import CURRENT_LAYOUT, LEGACY_LAYOUT
 
-TRAILING_COMMAS = r",+\z"
-SURROUNDING_SPACE = r"^\s+|\s+\z"
+# White space trimmed from coordinate fields: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 # A time written exactly as yyyy-MM-dd HH:mm:ss.
 TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A plain decimal number, optionally signed, with an optional exponent.
@@ -22,7 +23,7 @@ NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 def split_fields(value: Column) -> Column:
     """Array of comma-separated fields with trailing empty fields dropped."""
-    return F.split(F.regexp_replace(value, TRAILING_COMMAS, ""), ",")
+    return F.split(F.rtrim(value, F.lit(",")), ",")
 
 
 def field(fields: Column, index: int) -> Column:
@@ -84,5 +85,5 @@ def parse_trip_time(text: Column) -> Column:
 
 def parse_coordinate(text: Column) -> Column:
     """Double of a coordinate field after trimming white space, else NULL."""
-    trimmed = F.regexp_replace(text, SURROUNDING_SPACE, "")
+    trimmed = F.trim(text, F.lit(WHITE_SPACE))
     return F.when(trimmed.rlike(NUMBER_TEXT), trimmed.try_cast("double"))
