@@ -74,6 +74,8 @@ CASES = {
     "bike_vs_ride_monthly": (compare.bike_vs_ride_monthly, compare.BIKE_VS_RIDE_MONTHLY_SQL),
     "bike_vs_ride_hour_band": (compare.bike_vs_ride_hour_band, compare.BIKE_VS_RIDE_HOUR_BAND_SQL),
     "bike_vs_ride_duration_monthly": (compare.bike_vs_ride_duration_monthly, compare.BIKE_VS_RIDE_DURATION_MONTHLY_SQL),
+    "ride_volume_trend_yearly": (rides.ride_volume_trend_yearly, rides.RIDE_VOLUME_TREND_YEARLY_SQL),
+    "bike_trip_file_lag": (bike.bike_trip_file_lag, bike.BIKE_TRIP_FILE_LAG_SQL),
 }
 
 

@@ -166,6 +166,21 @@ def late_trips_by_file(classified: DataFrame) -> DataFrame:
     )
 
 
+def trip_file_lag(classified: DataFrame) -> DataFrame:
+    """Kept trips per export file month and how many months before it they start.
+
+    ``lag_months`` is the file month (first six characters of the file
+    name, yyyyMM) minus the trip's start month: 0 for a trip in its own
+    month's file, 1 for a trip delivered one month late, and so on.
+    """
+    kept = classified.filter(F.col("reject_reason").isNull())
+    file_month = F.substring(F.col("source_file"), 1, 6)
+    file_index = F.substring(file_month, 1, 4).try_cast("int") * 12 + F.substring(file_month, 5, 2).try_cast("int")
+    start_index = F.year("start_time") * 12 + F.month("start_time")
+    staged = kept.select(file_month.alias("file_month"), (file_index - start_index).alias("lag_months"))
+    return staged.groupBy("file_month", "lag_months").agg(F.count(F.lit(1)).alias("trips"))
+
+
 def archive_outcomes(unpacked_classified: DataFrame) -> DataFrame:
     """Per archive: readable, lines found, kept and rejected by first reason.
 

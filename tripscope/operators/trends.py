@@ -219,6 +219,39 @@ def yearly_trip_rates_calendar(facts: DataFrame) -> DataFrame:
     ).orderBy("year")
 
 
+def yearly_trip_rates_active_months(facts: DataFrame) -> DataFrame:
+    """Trips per year averaged over the calendar months that have trips.
+
+    ``active_months`` counts the months of the year with at least one trip
+    and ``active_days`` adds up those months' lengths, so a stray record in
+    an otherwise empty year does not stretch the other years' divisors.
+    The yearly change of both floored averages follows the usual rule.
+    """
+    monthly = facts.groupBy("year", "month").agg(F.sum("trips").cast("long").alias("trips"))
+    month_days = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
+    yearly = monthly.groupBy("year").agg(
+        F.sum("trips").cast("long").alias("trips"),
+        F.count(F.lit(1)).cast("int").alias("active_months"),
+        F.sum(month_days).cast("int").alias("active_days"),
+    )
+    rated = yearly.withColumns(
+        {
+            "avg_monthly_trips": F.floor(F.col("trips") / F.col("active_months")),
+            "avg_daily_trips": F.floor(F.col("trips") / F.col("active_days")),
+        }
+    )
+    return rated.select(
+        "year",
+        "trips",
+        "active_months",
+        "active_days",
+        "avg_monthly_trips",
+        "avg_daily_trips",
+        percent_change("avg_monthly_trips", ["year"]).alias("monthly_change_pct"),
+        percent_change("avg_daily_trips", ["year"]).alias("daily_change_pct"),
+    ).orderBy("year")
+
+
 # ------------------------------------------------------------------ duration
 
 def duration_stats(facts: DataFrame, keys: list) -> DataFrame:

@@ -114,6 +114,11 @@ def bike_late_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.late_trips_by_file(classified_lines(spark, data_dir))
 
 
+def bike_trip_file_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept trips per export file month by how many months late they arrived."""
+    return cleaning.trip_file_lag(classified_lines(spark, data_dir))
+
+
 def clean_trip_file_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store clean trips as headerless sorted CSV and read them back typed."""
     out = _run_dir(spark, "clean_trip_file_roundtrip", out_dir)
@@ -562,6 +567,17 @@ UNION ALL SELECT 'hour_band', NULL, NULL, hour_band, trips, avg_duration_min, ma
 
 CLEAN_TRIP_FILE_ROUNDTRIP_SQL = CLEAN_BIKE_TRIPS_SQL
 
+BIKE_TRIP_FILE_LAG_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + """
+SELECT substr(source_file, 1, 6) AS file_month,
+  TRY_CAST(substr(source_file, 1, 4) AS INT) * 12 + TRY_CAST(substr(source_file, 5, 2) AS INT)
+    - (CAST(year(start_time) AS INT) * 12 + CAST(month(start_time) AS INT)) AS lag_months,
+  CAST(count(*) AS BIGINT) AS trips
+FROM classified WHERE reject_reason IS NULL GROUP BY 1, 2
+"""
+)
+
 BIKE_MONTHLY_COUNTS_SQL = (
     CLEAN_TRIPS_CTE_SQL + "SELECT year, month, CAST(count(*) AS BIGINT) AS trips FROM trip GROUP BY year, month"
 )

@@ -204,6 +204,11 @@ def ride_volume_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.volume_trend_monthly(ride_facts(spark, data_dir))
 
 
+def ride_volume_trend_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly ride volume averaged over the months that have rides, with yearly change."""
+    return trends.yearly_trip_rates_active_months(ride_facts(spark, data_dir))
+
+
 def ride_volume_trend_hour_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride volume per plain band with band-over-band change of the hourly average."""
     return trends.volume_trend_hour_band(ride_facts(spark, data_dir), style="plain")
@@ -436,6 +441,21 @@ SELECT year, month, trips, avg_daily_trips, {c} AS change_pct FROM (
   FROM picked GROUP BY year, month)
 """.format(c=_CHANGE.format(v="avg_daily_trips", o="year, month"))
 
+RIDE_VOLUME_TREND_YEARLY_SQL = ENRICHED_CTE_SQL + """
+, monthly AS (SELECT year, month, count(*) AS n FROM picked GROUP BY 1, 2),
+yearly AS (
+  SELECT year, CAST(sum(n) AS BIGINT) AS trips, CAST(count(*) AS INT) AS active_months,
+         CAST(sum(day(last_day(make_date(year, month, 1)))) AS INT) AS active_days
+  FROM monthly GROUP BY year
+), rated AS (
+  SELECT *, CAST(floor(trips / active_months) AS BIGINT) AS avg_monthly_trips,
+         CAST(floor(trips / active_days) AS BIGINT) AS avg_daily_trips FROM yearly
+)
+SELECT year, trips, active_months, active_days, avg_monthly_trips, avg_daily_trips,
+  {m} AS monthly_change_pct, {d} AS daily_change_pct
+FROM rated
+""".format(m=_CHANGE.format(v="avg_monthly_trips", o="year"), d=_CHANGE.format(v="avg_daily_trips", o="year"))
+
 _BAND_START = "CAST(split_part(hour_band, '-', 1) AS INT)"
 
 RIDE_VOLUME_TREND_HOUR_BAND_SQL = ENRICHED_CTE_SQL + """

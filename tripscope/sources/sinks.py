@@ -17,9 +17,15 @@ def sort_trips(trips: DataFrame) -> DataFrame:
     """All trips ordered by the six clean columns, duplicates kept.
 
     A global sort: Spark samples the keys and range-partitions, so each
-    task sorts one key range and the part files come out in order.
+    task sorts one key range and the part files come out in order.  A row
+    id breaks ties, so a long run of identical trips can still be split
+    between tasks instead of landing in one range.
     """
-    return trips.orderBy(*CLEAN_TRIP_COLUMNS)
+    return (
+        trips.select(*CLEAN_TRIP_COLUMNS, F.monotonically_increasing_id().alias("_tie"))
+        .orderBy(*CLEAN_TRIP_COLUMNS, "_tie")
+        .drop("_tie")
+    )
 
 
 def write_clean_trips(trips: DataFrame, path: str, mode: str = "errorifexists") -> None:
