@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import period_keys, plain_hour_band
+from tripscope.operators.enrichment import add_hour_band, table_shape
 from tripscope.schemas import TOTAL_RECORDS_LABEL
 
 
@@ -52,6 +53,26 @@ def bike_count_by_key(trips: DataFrame, key: str) -> DataFrame:
     return count_by(keyed, [key])
 
 
+def bike_count_by_year(trips: DataFrame) -> DataFrame:
+    """Trips per start year key (yyyy)."""
+    return bike_count_by_key(trips, "year_key")
+
+
+def bike_count_by_month(trips: DataFrame) -> DataFrame:
+    """Trips per calendar month key (MM), years pooled."""
+    return bike_count_by_key(trips, "month_key")
+
+
+def bike_count_by_year_month(trips: DataFrame) -> DataFrame:
+    """Trips per year-month key (yyyy-MM)."""
+    return bike_count_by_key(trips, "year_month_key")
+
+
+def bike_count_by_hour(trips: DataFrame) -> DataFrame:
+    """Trips per start hour key (HH), days pooled."""
+    return bike_count_by_key(trips, "hour_key")
+
+
 def bike_count_profiles_from_summary(summary: DataFrame) -> DataFrame:
     """Total, year, month, year_month and hour profiles from the hourly summary.
 
@@ -131,6 +152,56 @@ def ride_count_profile(enriched: DataFrame, profile: str) -> DataFrame:
     return count_by(source, keys, counted="hour" if hour_only else None)
 
 
+def ride_count_by_year_company(enriched: DataFrame) -> DataFrame:
+    """Rides with a pickup hour per year and company."""
+    return ride_count_profile(enriched, "year_company")
+
+
+def ride_count_by_year(enriched: DataFrame) -> DataFrame:
+    """Rides with a pickup hour per year."""
+    return ride_count_profile(enriched, "year")
+
+
+def ride_count_by_month(enriched: DataFrame) -> DataFrame:
+    """Rides with a pickup hour per calendar month."""
+    return ride_count_profile(enriched, "month")
+
+
+def ride_count_by_hour(enriched: DataFrame) -> DataFrame:
+    """All rides per pickup hour."""
+    return ride_count_profile(enriched, "hour")
+
+
+def ride_count_by_hour_band(enriched: DataFrame) -> DataFrame:
+    """All rides per plain three-hour band."""
+    return ride_count_profile(enriched, "hour_band")
+
+
+def ride_count_by_year_month(enriched: DataFrame) -> DataFrame:
+    """All rides per pickup year and month."""
+    return ride_count_profile(enriched, "year_month")
+
+
+def ride_count_shared_by_month(enriched: DataFrame) -> DataFrame:
+    """All rides per pickup month and shared-request flag."""
+    return ride_count_profile(enriched, "shared_by_month")
+
+
+def ride_count_by_weekday(enriched: DataFrame) -> DataFrame:
+    """Rides with a pickup hour per day of week."""
+    return ride_count_profile(enriched, "weekday")
+
+
+def ride_count_by_year_weekday(enriched: DataFrame) -> DataFrame:
+    """Rides with a pickup hour per year and day of week."""
+    return ride_count_profile(enriched, "year_weekday")
+
+
+def ride_table_shape(enriched: DataFrame) -> DataFrame:
+    """Row count, column count and schema of enriched rides with their hour band."""
+    return table_shape(add_hour_band(enriched))
+
+
 def ride_count_profiles_from_summary(summary: DataFrame) -> DataFrame:
     """All nine ride profiles as one table, rolled up from the ride hourly summary.
 

@@ -21,12 +21,29 @@ from tripscope.functions.calendar import (
     indexed_hour_band,
     plain_hour_band,
 )
-from tripscope.functions.change import percent_change
+from tripscope.functions.change import percent_change, previous_value
 from tripscope.schemas import STUDY_YEAR_DIVISORS
 
 FACT_COLUMNS = ["year", "month", "day", "hour", "trips", "dur_sum", "dur_count", "dur_max"]
 
 
+# ------------------------------------------------------------------ windows, order
+
+def add_previous_period(report: DataFrame, value: str, order_by: list, name: str | None = None) -> DataFrame:
+    """Adds the previous row's ``value`` over the whole report in ``order_by`` order."""
+    return report.withColumn(name or f"previous_{value}", previous_value(value, order_by))
+
+
+def add_percent_change(report: DataFrame, value: str, order_by: list, name: str) -> DataFrame:
+    """Adds ``name``: percent change of ``value`` from the previous row (NULL on the first)."""
+    return report.withColumn(name, percent_change(value, order_by))
+
+
+def sort_report(report: DataFrame, keys: list) -> DataFrame:
+    """The report sorted ascending by its period keys, NULLs first."""
+    return report.orderBy(*[F.col(k).asc_nulls_first() if isinstance(k, str) else k for k in keys])
+
+
 # ------------------------------------------------------------------ facts
 
 def _calendar(ts: Column) -> list[Column]:

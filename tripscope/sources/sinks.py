@@ -28,13 +28,18 @@ def sort_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def write_clean_trips(trips: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_clean_trips(trips: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Headerless six-field CSV, times as yyyy-MM-dd HH:mm:ss, sorted by all fields.
 
-    A NULL coordinate is written as an empty field.
+    A NULL coordinate is written as an empty field.  The part files follow
+    the sort order; ``single_file`` merges the sorted ranges, in order, into
+    one file (for small outputs only, since one task writes it).
     """
+    ordered = sort_trips(trips.select(*CLEAN_TRIP_COLUMNS))
+    if single_file:
+        ordered = ordered.coalesce(1)
     (
-        sort_trips(trips.select(*CLEAN_TRIP_COLUMNS))
+        ordered
         .write.mode(mode)
         .options(**KEEP_SPACES)
         .option("header", "false")
