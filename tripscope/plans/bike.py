@@ -19,6 +19,7 @@ from tripscope.sources.bike import read_bike_lines, read_clean_trips
 from tripscope.sources.sinks import (
     read_counts_tsv,
     read_report_csv,
+    run_together,
     write_clean_trips,
     write_counts_tsv,
     write_report_csv,
@@ -182,9 +183,12 @@ def bike_count_profiles(spark: SparkSession, data_dir: str, out_dir: str | None
     out = _run_dir(spark, "bike_count_profiles", out_dir)
     summary = stored_bike_summary(spark, data_dir, out)
     table = profiles.bike_count_profiles_from_summary(summary)
-    for profile in ("total", "year", "month", "year_month", "hour"):
+
+    def write(profile: str):
         part = table.filter(F.col("profile") == profile).select("key", "trips")
-        write_counts_tsv(part, f"{out}/{profile}", "key")
+        return lambda: write_counts_tsv(part, f"{out}/{profile}", "key")
+
+    run_together([write(p) for p in ("total", "year", "month", "year_month", "hour")])
     return table
 
 
@@ -270,8 +274,7 @@ def bike_volume_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     out = _run_dir(spark, "bike_volume_reports", out_dir)
     facts = trends.bike_summary_facts(stored_bike_summary(spark, data_dir, out))
     reports = trends.volume_reports(facts)
-    for name, report in reports.items():
-        write_report_csv(report, f"{out}/{name}", trends.REPORT_ORDER[name])
+    run_together([_report_writer(report, f"{out}/{name}", name) for name, report in reports.items()])
     return trends.stack_reports(reports, trends.VOLUME_REPORT_COLUMNS)
 
 
@@ -280,11 +283,14 @@ def bike_duration_reports(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = _run_dir(spark, "bike_duration_reports", out_dir)
     facts = trends.bike_summary_facts(stored_bike_summary(spark, data_dir, out))
     reports = trends.duration_reports(facts)
-    for name, report in reports.items():
-        write_report_csv(report, f"{out}/{name}", trends.REPORT_ORDER[name])
+    run_together([_report_writer(report, f"{out}/{name}", name) for name, report in reports.items()])
     return trends.stack_reports(reports, trends.DURATION_REPORT_COLUMNS)
 
 
+def _report_writer(report: DataFrame, path: str, name: str):
+    return lambda: write_report_csv(report, path, trends.REPORT_ORDER[name])
+
+
 
 # --------------------------------------------------------------- reference SQL
 #

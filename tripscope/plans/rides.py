@@ -14,7 +14,7 @@ from tripscope.operators import enrichment, profiles, quality, rankings, summari
 from tripscope.operators.quantiles import approx_distinct_by, quantiles_by
 from tripscope.schemas import ENRICHED_RIDE_SCHEMA, RIDE_COLUMNS
 from tripscope.sources.rides import reconcile_ride_layouts as _reconcile
-from tripscope.sources.sinks import read_report_csv, write_report_csv, write_trips_partitioned
+from tripscope.sources.sinks import read_report_csv, run_together, write_report_csv, write_trips_partitioned
 from tripscope.sources.workspace import new_run_dir, table_path
 
 # Ride tables of a data folder and the source label each carries.
@@ -184,11 +184,16 @@ def ride_profiling(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         F.lit(len(enriched.columns)).cast("int").alias("columns"),
         F.lit(enriched.schema.simpleString()).alias("schema"),
     )
-    write_report_csv(shape, f"{out}/table_shape", ["rows"])
     table = profiles.ride_count_profiles_from_summary(summary)
-    for profile, (keys, _) in profiles.RIDE_PROFILES.items():
+
+    def write(profile: str, keys: list[str]):
         part = table.filter(F.col("profile") == profile).select(*keys, "trips")
-        write_report_csv(part, f"{out}/{profile}", keys)
+        return lambda: write_report_csv(part, f"{out}/{profile}", keys)
+
+    run_together(
+        [lambda: write_report_csv(shape, f"{out}/table_shape", ["rows"])]
+        + [write(profile, keys) for profile, (keys, _) in profiles.RIDE_PROFILES.items()]
+    )
     return table
 
 

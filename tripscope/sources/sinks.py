@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,6 +138,20 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def run_together(writes: list[Callable[[], None]], max_parallel: int = 8) -> None:
+    """Run independent small writes as concurrent Spark jobs.
+
+    Each callable submits one job (for example one report file of a
+    suite); running them side by side keeps the cluster busy instead of
+    paying each small job's scheduling delay in turn.  The first error is
+    raised once all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(writes)))) as pool:
+        futures = [pool.submit(w) for w in writes]
+    for f in futures:
+        f.result()
+
+
 def null_safe_equal(left: DataFrame, right: DataFrame, keys: list[str]):
     """Join condition with NULL equal to NULL on every key."""
     cond = None
