@@ -84,11 +84,31 @@ def clean_bike_trips(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     staged.write.partitionBy("outcome").parquet(f"{out}/classified")
     stored = spark.read.parquet(f"{out}/classified")
+    reconcile_outcomes(spark, bike_lines(spark, data_dir), stored, f"{out}/outcome_counts")
     kept = stored.filter(F.col("outcome") == KEPT).select(*CLEAN_TRIP_COLUMNS)
     write_clean_trips(kept, f"{out}/trips")
     return kept
 
 
+class LineCountMismatch(RuntimeError):
+    """Kept plus rejected lines do not add up to the input lines."""
+
+
+def reconcile_outcomes(spark: SparkSession, lines: DataFrame, staged: DataFrame, path: str) -> None:
+    """Store the line count of each outcome and check they add up to the input.
+
+    Both counts are single aggregates (at most five rows come back), so the
+    check costs one pass over the staged outcome column and a row count of
+    the input.
+    """
+    counts = cleaning.outcome_counts(staged)
+    counts.write.json(path)
+    stored = {r["outcome"]: r["lines"] for r in spark.read.schema(counts.schema).json(path).collect()}
+    total = lines.count()
+    if sum(stored.values()) != total:
+        raise LineCountMismatch(f"{sum(stored.values())} judged lines for {total} input lines: {stored}")
+
+
 def bike_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected export line, unchanged, with the first rule it fails."""
     return cleaning.rejected_lines(classified_lines(spark, data_dir))
