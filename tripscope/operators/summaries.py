@@ -38,19 +38,3 @@ def ride_hourly_summary(enriched: DataFrame) -> DataFrame:
         F.max("duration_min").alias("duration_max"),
         F.sum("total_fee").alias("fee_sum"),
     )
-
-
-def summary_as_trips(summary: DataFrame) -> DataFrame:
-    """Bike summary rows with the calendar parts the trend reports group by."""
-    d = F.col("trip_date")
-    return summary.select(
-        "trip_date",
-        "hour",
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        F.dayofmonth(d).alias("day"),
-        F.dayofweek(d).alias("weekday"),
-        "trips",
-        "duration_min_sum",
-        "duration_min_max",
-    )

@@ -9,7 +9,6 @@ from that staged copy, so no archive is opened twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripscope.operators import cleaning
 from tripscope.schemas import CLEAN_TRIP_COLUMNS
@@ -83,8 +82,3 @@ def bike_archive_outcomes(spark: SparkSession, data_dir: str, out_dir: str | Non
         "bad_timestamp",
         "non_positive_duration",
     )
-
-
-def archive_line_count(unpacked: DataFrame) -> DataFrame:
-    """Lines per archive member, a quick check of what an unpack produced."""
-    return archive_lines(unpacked).groupBy("path", "member").agg(F.count(F.lit(1)).alias("lines"))

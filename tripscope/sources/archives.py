@@ -141,8 +141,3 @@ def archive_lines(unpacked: DataFrame) -> DataFrame:
 def unreadable_archives(unpacked: DataFrame) -> DataFrame:
     """Archives that could not be read, with the error seen."""
     return unpacked.filter(~F.col("readable")).select("path", "error")
-
-
-def archive_month(path_col: str = "path"):
-    """Export month (yyyyMM) named at the start of an archive's file name."""
-    return F.regexp_extract(F.col(path_col), r"([0-9]{6})-[^/]*\z", 1)

@@ -133,11 +133,6 @@ def write_trips_partitioned(
     writer.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """A plain Parquet table, used for intermediate results that cut lineage."""
-    df.write.mode(mode).parquet(path)
-
-
 def run_together(writes: list[Callable[[], None]], max_parallel: int = 8) -> None:
     """Run independent small writes as concurrent Spark jobs.
 
@@ -150,12 +145,3 @@ def run_together(writes: list[Callable[[], None]], max_parallel: int = 8) -> Non
         futures = [pool.submit(w) for w in writes]
     for f in futures:
         f.result()
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Join condition with NULL equal to NULL on every key."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond if cond is not None else F.lit(True)
