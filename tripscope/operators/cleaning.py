@@ -67,16 +67,16 @@ def classify_bike_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     )
     judged = parsed.withColumn("reject_reason", reason)
     row = F.struct(
-        *[F.col(c) for c in lines.columns],
         F.col("reject_reason"),
         F.coalesce(F.col("reject_reason"), F.lit(KEPT)).alias("outcome"),
         *[F.col(c) for c in CLEAN_TRIP_COLUMNS],
     )
-    # Emit each judged line as a row of its own (a one-element inline).  A
+    # Emit each judgement as a row of its own (a one-element inline).  A
     # filter on the outcome then reads these values; without this step
     # Catalyst pushes such filters below the parsing and repeats the split
-    # and the regular expressions once for every reference.
-    return judged.select(F.inline(F.array(row)))
+    # and the regular expressions once for every reference.  The input
+    # columns pass beside it, so a job that does not use them never reads them.
+    return judged.select(*lines.columns, F.inline(F.array(row)))
 
 
 def kept_trips(classified: DataFrame) -> DataFrame:
