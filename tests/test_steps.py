@@ -66,3 +66,16 @@ def test_read_trip_lines_names_each_file(spark, scratch):
     assert rows == [("202103-a.csv", "h1,h2"), ("202103-a.csv", "x,1"), ("202104-b.csv", "h1,h2"),
                     ("202104-b.csv", "y,2"), ("202104-b.csv", "z,3")]
     assert work_root(spark) and glob.glob(os.path.join(scratch, "*.csv"))
+
+
+def test_union_of_separate_layout_tables(spark):
+    from tripscope.operators import columns
+
+    # Made-up lines, one table per layout.
+    cur = spark.createDataFrame([("c.csv", 1, "A,x,2021-02-01 08:00:00,2021-02-01 08:10:30,x,x,x,x,1,2,3,4,x")], "source_file string, line_no long, value string")
+    leg = spark.createDataFrame([("l.csv", 1, '5,"2019-02-01 08:00:00.1","2019-02-01 08:05:00.2",x,x,5,6,x,x,7,8,x,x,x,x')], "source_file string, line_no long, value string")
+    parts = [columns.project_current_layout(columns.split_fields(cur)), columns.project_legacy_layout(columns.split_fields(leg))]
+    both = columns.union_trip_layouts(*parts).select("source_file", "start_lat", "end_lng").collect()
+    assert sorted(map(tuple, both)) == [("c.csv", "1", "4"), ("l.csv", "5", "8")]
+    mixed = columns.project_trip_fields(columns.split_fields(cur.unionByName(leg))).select("source_file", "start_lat", "end_lng")
+    assert sorted(map(tuple, mixed.collect())) == [("c.csv", "1", "4"), ("l.csv", "5", "8")]

@@ -52,6 +52,28 @@ def project_legacy_layout(df: DataFrame) -> DataFrame:
     return _project(df, LEGACY_LAYOUT)
 
 
+def project_trip_fields(df: DataFrame) -> DataFrame:
+    """Lines of both layouts as six text columns in one projection, tagged by ``layout``.
+
+    Picks each column's field position by the line's layout, so a table
+    that mixes both layouts is read once; lines of neither layout are left
+    out.
+    """
+    f = F.col("fields")
+    is_current = F.size(f) == CURRENT_LAYOUT["fields"]
+    current = [*CURRENT_LAYOUT["times"], *CURRENT_LAYOUT["coordinates"]]
+    legacy = [*LEGACY_LAYOUT["times"], *LEGACY_LAYOUT["coordinates"]]
+    keep = [c for c in df.columns if c not in ("fields", "layout", *TEXT_COLUMNS)]
+    return df.filter(line_fns.layout_of(f).isNotNull()).select(
+        *keep,
+        line_fns.layout_of(f).alias("layout"),
+        *[
+            F.when(is_current, line_fns.field(f, ci)).otherwise(line_fns.field(f, li)).alias(name)
+            for name, ci, li in zip(TEXT_COLUMNS, current, legacy)
+        ],
+    )
+
+
 def union_trip_layouts(*parts: DataFrame) -> DataFrame:
     """All parts as one table (UNION ALL by column name)."""
     out = parts[0]

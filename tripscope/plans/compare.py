@@ -9,6 +9,7 @@ from tripscope.plans.bike import CLEAN_TRIPS_CTE_SQL as _BIKE_CTE
 from tripscope.plans.bike import trip_facts as bike_facts
 from tripscope.plans.rides import ENRICHED_CTE_SQL as _RIDE_CTE
 from tripscope.plans.rides import ride_facts
+from tripscope.sources.workspace import new_run_dir
 
 
 def bike_vs_ride_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +27,21 @@ def bike_vs_ride_duration_monthly(spark: SparkSession, data_dir: str) -> DataFra
     return compare.monthly_duration_comparison(bike_facts(spark, data_dir), ride_facts(spark, data_dir))
 
 
-def ride_monthly_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
-    """Next months' bike and ride trip volume from trend and monthly seasonality."""
+def ride_monthly_volume_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = 6, out_dir: str | None = None
+) -> DataFrame:
+    """Next months' bike and ride trip volume from trend and monthly seasonality.
+
+    The monthly history (one row per series and month) is built in one
+    pass over the trips and stored; the model, which joins that history
+    with its own fits several times, then works on the stored copy only.
+    """
+    out = out_dir.rstrip("/") if out_dir else new_run_dir(spark, "ride_monthly_volume_forecast")
     history = forecast.monthly_series(bike_facts(spark, data_dir), "bike").unionByName(
         forecast.monthly_series(ride_facts(spark, data_dir), "ride")
     )
-    return forecast.forecast_monthly_volume(history, horizon)
+    history.write.parquet(f"{out}/monthly_history")
+    return forecast.forecast_monthly_volume(spark.read.parquet(f"{out}/monthly_history"), horizon)
 
 
 # --------------------------------------------------------------- reference SQL

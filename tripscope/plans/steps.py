@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripscope.operators import cleaning, columns, enrichment, profiles, trends
 from tripscope.plans.bike import bike_lines, clean_trips, trip_facts
 from tripscope.plans.rides import RIDE_TABLES, enriched_rides, ride_history
-from tripscope.schemas import CLEAN_TRIP_COLUMNS, CURRENT_LAYOUT, ENRICHED_RIDE_SCHEMA, LEGACY_LAYOUT
+from tripscope.schemas import CLEAN_TRIP_COLUMNS, ENRICHED_RIDE_SCHEMA
 from tripscope.sources import bike as bike_sources
 from tripscope.sources import rides as ride_sources
 from tripscope.sources import sinks
@@ -28,11 +28,9 @@ def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-header lines of both layouts as six text columns, tagged by layout."""
-    fields = columns.drop_header_lines(columns.detect_layout(_fields(spark, data_dir)))
-    current = columns.project_current_layout(fields.filter(F.col("layout") == CURRENT_LAYOUT["name"]))
-    legacy = columns.project_legacy_layout(fields.filter(F.col("layout") == LEGACY_LAYOUT["name"]))
-    return columns.union_trip_layouts(current, legacy).drop("value")
+    """Non-header lines of both layouts as six text columns, tagged by layout (one scan)."""
+    fields = columns.drop_header_lines(_fields(spark, data_dir))
+    return columns.project_trip_fields(fields).drop("value")
 
 
 # ------------------------------------------------------------------ sources
@@ -115,7 +113,12 @@ def project_legacy_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_trip_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-header lines of both layouts as one table of six text columns."""
+    """Non-header lines of both layouts as one table of six text columns.
+
+    The stored lines mix both layouts, so one projection by layout replaces
+    a union of two scans; ``operators.columns.union_trip_layouts`` joins
+    layouts that arrive as separate tables.
+    """
     return _texts(spark, data_dir)
 
 
