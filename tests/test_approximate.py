@@ -5,12 +5,18 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import duration_minutes, indexed_hour_band
 from tripscope.plans import bike, rides
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root) -> str:
+    return f"{data_root}/{request.param}"
+
+
 def _rank_ok(values: list, got, q: float) -> bool:
     """``got`` is a value whose rank is within 0.01 n of ceil(q n)."""
     s = sorted(values)
@@ -21,13 +27,13 @@ def _rank_ok(values: list, got, q: float) -> bool:
     return got in s[lo - 1 : hi]
 
 
-def test_bike_band_quantiles(spark, sf001):
-    trips = bike.clean_trips(spark, sf001)
+def test_bike_band_quantiles(spark, tables):
+    trips = bike.clean_trips(spark, tables)
     exact = trips.select(
         indexed_hour_band(F.hour("start_time")).alias("band"),
         duration_minutes(F.col("start_time"), F.col("end_time")).alias("m"),
     ).toPandas()
-    result = bike.bike_duration_quantiles_by_band(spark, sf001).collect()
+    result = bike.bike_duration_quantiles_by_band(spark, tables).collect()
     groups = exact.groupby("band")["m"].apply(list).to_dict()
     assert {r["hour_band"] for r in result} == set(groups)
     for r in result:
@@ -37,11 +43,11 @@ def test_bike_band_quantiles(spark, sf001):
         assert _rank_ok(values, r["p95_duration_min"], 0.95)
 
 
-def test_ride_month_quantiles(spark, sf001):
-    enriched = rides.enriched_rides(spark, sf001).filter("duration_min IS NOT NULL")
+def test_ride_month_quantiles(spark, tables):
+    enriched = rides.enriched_rides(spark, tables).filter("duration_min IS NOT NULL")
     exact = enriched.select("year", "month", "duration_min").toPandas()
     groups = exact.groupby(["year", "month"])["duration_min"].apply(list).to_dict()
-    result = rides.ride_duration_quantiles_monthly(spark, sf001).collect()
+    result = rides.ride_duration_quantiles_monthly(spark, tables).collect()
     assert len(result) == len(groups)
     for r in result:
         values = groups[(r["year"], r["month"])]
@@ -50,18 +56,18 @@ def test_ride_month_quantiles(spark, sf001):
             assert _rank_ok(values, r[col], q)
 
 
-def test_company_fee_quantiles(spark, sf001):
-    exact = rides.enriched_rides(spark, sf001).select("company", "total_fee").toPandas()
+def test_company_fee_quantiles(spark, tables):
+    exact = rides.enriched_rides(spark, tables).select("company", "total_fee").toPandas()
     groups = exact.groupby("company")["total_fee"].apply(list).to_dict()
-    for r in rides.ride_fee_quantiles_by_company(spark, sf001).collect():
+    for r in rides.ride_fee_quantiles_by_company(spark, tables).collect():
         values = groups[r["company"]]
         assert r["trips"] == len(values)
         assert _rank_ok(values, r["p50_fee"], 0.5)
         assert _rank_ok(values, r["p95_fee"], 0.95)
 
 
-def test_distinct_zone_pairs_within_five_percent(spark, sf001):
-    history = rides.ride_history(spark, sf001).filter("pickup_datetime IS NOT NULL")
+def test_distinct_zone_pairs_within_five_percent(spark, tables):
+    history = rides.ride_history(spark, tables).filter("pickup_datetime IS NOT NULL")
     exact = history.select(
         F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month"), "pulocationid", "dolocationid"
     ).toPandas()
@@ -69,7 +75,7 @@ def test_distinct_zone_pairs_within_five_percent(spark, sf001):
         lambda g: pd.Series({"n": len(g), "pairs": len(set(zip(g.pulocationid, g.dolocationid)))}),
         include_groups=False,
     )
-    for r in rides.ride_distinct_zone_pairs_monthly(spark, sf001).collect():
+    for r in rides.ride_distinct_zone_pairs_monthly(spark, tables).collect():
         want = pairs.loc[(r["year"], r["month"])]
         assert r["trips"] == want["n"]
         assert abs(r["zone_pairs"] - want["pairs"]) <= 0.05 * want["pairs"]
