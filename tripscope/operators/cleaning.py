@@ -1,4 +1,4 @@
-"""Bike line cleaning: judge every raw export line and keep the valid trips.
+"""Bike line cleaning: check every raw export line and keep the valid trips.
 
 A line passes four checks in order; the first it fails names its
 ``reject_reason``:
@@ -65,18 +65,18 @@ def classify_bike_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         .when(start.isNull() | end.isNull(), F.lit("bad_timestamp"))
         .when(end <= start, F.lit("non_positive_duration"))
     )
-    judged = parsed.withColumn("reject_reason", reason)
+    checked = parsed.withColumn("reject_reason", reason)
     row = F.struct(
         F.col("reject_reason"),
         F.coalesce(F.col("reject_reason"), F.lit(KEPT)).alias("outcome"),
         *[F.col(c) for c in CLEAN_TRIP_COLUMNS],
     )
-    # Emit each judgement as a row of its own (a one-element inline).  A
+    # Emit each line's outcome as a row of its own (a one-element inline).  A
     # filter on the outcome then reads these values; without this step
     # Catalyst pushes such filters below the parsing and repeats the split
     # and the regular expressions once for every reference.  The input
     # columns pass beside it, so a job that does not use them never reads them.
-    return judged.select(*lines.columns, F.inline(F.array(row)))
+    return checked.select(*lines.columns, F.inline(F.array(row)))
 
 
 def kept_trips(classified: DataFrame) -> DataFrame:

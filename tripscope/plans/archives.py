@@ -51,7 +51,7 @@ def unpack_bike_archives(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def clean_bike_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean trips straight from the archives, judged exactly like export lines.
+    """Clean trips straight from the archives, checked exactly like export lines.
 
     Stores the trips as headerless sorted CSV under ``trips``; quarantines
     unreadable archives under ``unreadable`` and rejected lines with their

@@ -66,7 +66,7 @@ def _stored_counts(spark: SparkSession, counts: DataFrame, path: str, key: str)
 def clean_bike_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the export lines, quarantine the rejects and store the trips.
 
-    The lines are judged once and staged as Parquet partitioned by outcome:
+    The lines are checked once and staged as Parquet partitioned by outcome:
     ``classified/outcome=kept`` holds the trips and the other outcome
     folders are the quarantine (each rejected line with its reason).  The
     trips are then stored as headerless sorted CSV under ``trips``.
@@ -106,7 +106,7 @@ def reconcile_outcomes(spark: SparkSession, lines: DataFrame, staged: DataFrame,
     stored = {r["outcome"]: r["lines"] for r in spark.read.schema(counts.schema).json(path).collect()}
     total = lines.count()
     if sum(stored.values()) != total:
-        raise LineCountMismatch(f"{sum(stored.values())} judged lines for {total} input lines: {stored}")
+        raise LineCountMismatch(f"{sum(stored.values())} checked lines for {total} input lines: {stored}")
 
 
 def bike_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

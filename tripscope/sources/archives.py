@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 UNPACKED_SCHEMA = (
     "path string, member string, line_no long, value string, readable boolean, error string"
@@ -39,24 +40,17 @@ def month_range(first: str, last: str) -> list[str]:
 def read_monthly_archives(spark: SparkSession, folder: str, first: str, last: str) -> DataFrame:
     """The ``yyyyMM-*.csv.zip`` archives of months ``first`` to ``last`` as binary rows.
 
-    Only the named months are listed, so other months are never opened.
-    Spark packs files into tasks by size; an archive larger than one task's
-    share still forms a single row, so archives must stay under 2 GiB.
+    One glob names exactly the wanted months, so other months are never
+    listed or opened.  Spark packs files into tasks by size; an archive
+    larger than one task's share still forms a single row, so archives
+    must stay under 2 GiB.  No matching archive gives an empty table.
     """
-    folder = folder.rstrip("/")
-    globs = [f"{folder}/{month}-*.csv.zip" for month in month_range(first, last)]
-    listed = [g for g in globs if _exists(spark, g)]
-    if not listed:
+    months = ",".join(month_range(first, last))
+    pattern = f"{folder.rstrip('/')}/{{{months}}}-*.csv.zip"
+    try:
+        return spark.read.format("binaryFile").load(pattern)
+    except AnalysisException:
         return spark.createDataFrame([], "path string, modificationTime timestamp, length long, content binary")
-    return spark.read.format("binaryFile").load(listed)
-
-
-def _exists(spark: SparkSession, pattern: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(hpath)
-    return found is not None and len(found) > 0
 
 
 def is_trip_member(name: str) -> bool:

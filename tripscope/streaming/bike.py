@@ -58,7 +58,7 @@ def start_clean_bike_lines(
 ) -> StreamingQuery:
     """Clean arriving export lines into ``out/trips``, quarantining rejects in ``out/rejects``.
 
-    Each micro-batch is judged once and written to folders named by its
+    Each micro-batch is checked once and written to folders named by its
     batch id; a batch replayed after a restart overwrites its own folders,
     so the stored trips stay exactly one row per passing line.
     """
