@@ -131,3 +131,36 @@ def test_archive_stream_takes_each_archive_once(spark, sf001, scratch):
     assert_same_rows(_rows(bike_streams.stored_stream_trips(spark, out)), _rows(archives.clean_bike_archives(spark, sf001)))
     unreadable = spark.read.parquet(os.path.join(out, "unreadable")).select("path").collect()
     assert len(unreadable) == len({r["path"] for r in unreadable})
+
+
+def test_archive_stream_reads_zip_files_landing_in_a_folder(spark, scratch):
+    import io
+    import zipfile
+
+    from tripscope.operators.cleaning import clean_bike_trips
+    from tripscope.sources.archives import archive_lines, unpack_archives
+
+    def archive(month: str, minutes: int) -> bytes:
+        # Made-up current-layout export lines.
+        header = "ride_id,rideable_type,started_at,ended_at,a,b,c,d,start_lat,start_lng,end_lat,end_lng,member_casual"
+        rows = [
+            f"R{i},classic,{month[:4]}-{month[4:]}-0{1 + i % 9} 08:00:00,{month[:4]}-{month[4:]}-0{1 + i % 9} 08:{minutes:02d}:00,a,b,c,d,40.7,-73.9,40.8,-74.0,member"
+            for i in range(5)
+        ]
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as z:
+            z.writestr(f"{month}-tripdata.csv", "\n".join([header, *rows]) + "\n")
+        return buf.getvalue()
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out = os.path.join(scratch, "out")
+    for month, minutes in [("202103", 10), ("202104", 0), ("202105", 20)]:
+        with open(os.path.join(landing, f"{month}-tripdata.csv.zip"), "wb") as f:
+            f.write(archive(month, minutes))
+        run_to_end(bike_streams.start_bike_archive_ingest(spark, landing, out, fmt="binaryFile"))
+    got = _rows(bike_streams.stored_stream_trips(spark, out))
+    rows = spark.read.format("binaryFile").load(landing).select("path", "content")
+    want = _rows(clean_bike_trips(archive_lines(unpack_archives(rows))))
+    assert len(got) == 10
+    assert_same_rows(got, want)

@@ -118,6 +118,15 @@ def stored_monthly_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 ARCHIVE_ROW_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())])
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
 
 
 def read_archive_stream(
@@ -132,7 +141,13 @@ def read_archive_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if fmt == "binaryFile":
-        return reader.format("binaryFile").option("pathGlobFilter", "*.zip").load(source).select("path", "content")
+        return (
+            reader.format("binaryFile")
+            .schema(BINARY_FILE_SCHEMA)
+            .option("pathGlobFilter", "*.zip")
+            .load(source)
+            .select("path", "content")
+        )
     return reader.schema(ARCHIVE_ROW_SCHEMA).parquet(watch_path(source))
 
 
