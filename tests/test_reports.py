@@ -120,3 +120,11 @@ def test_table_shape_counts_all_rides(spark, sf001):
     shape = rides.ride_table_shape(spark, sf001).collect()[0]
     assert shape["rows"] == rides.ride_history(spark, sf001).count()
     assert shape["columns"] == 14 and "hour_band" in shape["schema"]
+
+
+def test_custom_divisors_and_dropping_the_shared_flag(spark, sf001):
+    counts = spark.createDataFrame([(2030, 600), (2031, 10)], "year int, trips long")
+    rated = {r["year"]: (r["avg_monthly_trips"], r["avg_daily_trips"]) for r in trends.yearly_trip_rates(counts, {2030: (6, 180)}).collect()}
+    assert rated == {2030: (100, 3), 2031: (None, None)}
+    slim = enrichment.enrich_ride_trips(rides.ride_history(spark, sf001), keep_shared_flag=False)
+    assert "shared_request_flag" not in slim.columns and "shared_match_flag" in slim.columns

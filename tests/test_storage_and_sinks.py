@@ -102,3 +102,14 @@ def test_missing_required_column_fails(spark, scratch):
     pq.write_table(pa.table({"hvfhs_license_num": ["HV0003"], "pickup_datetime": [None]}), path)
     with pytest.raises(MissingColumnsError):
         read_ride_trips(spark, path)
+
+
+def test_single_file_clean_csv_keeps_the_sort(spark, sf001, scratch):
+    trips = bike.clean_trips(spark, sf001)
+    path = os.path.join(scratch, "one")
+    write_clean_trips(trips, path, single_file=True)
+    files = _part_files(path, ".csv")
+    assert len(files) == 1
+    lines = open(files[0]).read().splitlines()
+    assert len(lines) == trips.count()
+    assert [line[:39] for line in lines] == sorted(line[:39] for line in lines)
