@@ -57,3 +57,18 @@ def test_bike_summary_reads_the_lines_once(spark, sf001):
 def test_top_start_points_take_top_k_per_task(spark, sf001):
     plan = _plan(spark, bike.bike_top_start_points(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_hot_copies_are_combined_before_the_shuffle(spark):
+    from tripscope.operators.quality import dedupe_rows
+
+    # Made-up records: one record repeated as a third of all rows.
+    hot = spark.range(30000).select(F.lit(7).alias("a"), F.lit("x").alias("b"))
+    rest = spark.range(60000).select(F.col("id").alias("a"), F.lit("y").alias("b"))
+    rows = hot.unionByName(rest).repartition(8)
+    distinct = dedupe_rows(rows, ["a", "b"])
+    assert distinct.count() == 60001
+    plan = _plan(spark, distinct)
+    # A partial aggregate in each task, then the shuffle, then the final one.
+    assert _nodes(plan, "HashAggregate") == 2
+    assert _nodes(plan, "Exchange") >= 1
