@@ -59,17 +59,15 @@ def _month_filter(months: list[tuple]) -> F.Column:
 def load_delivery(spark: SparkSession, store: str, delivery: str) -> None:
     """Load one ride delivery (a Parquet path) into the month-partitioned ``store``.
 
-    The delivery is enriched once and staged.  The touched months are the
-    distinct pickup (year, month) pairs of the staged rows; there are at
-    most twelve per calendar year present, so the list is small and becomes
-    a partition filter on the store.  The rebuilt months are staged in a
-    fresh folder too (so the store is never read and replaced by the same
+    The touched months are the distinct pickup (year, month) pairs of the
+    delivery, found by reading its pickup times only; there are at most
+    twelve per calendar year present, so the list is small and becomes a
+    partition filter on the store.  The rebuilt months are staged in a
+    fresh folder first (so the store is never read and replaced by the same
     step), then swapped in with a dynamic partition overwrite.
     """
-    staging = f"{store.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    enriched = enrich_ride_trips(read_ride_trips(spark, delivery)).withColumn("delivery", F.lit(delivery))
-    enriched.write.parquet(f"{staging}/incoming")
-    incoming = spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/incoming")
+    incoming = enrich_ride_trips(read_ride_trips(spark, delivery)).withColumn("delivery", F.lit(delivery))
+    # Only the pickup time is read to find the touched months.
     months = [(r["year"], r["month"]) for r in incoming.select(*MONTH_KEYS).distinct().collect()]
     if not months:
         return
@@ -78,8 +76,9 @@ def load_delivery(spark: SparkSession, store: str, delivery: str) -> None:
     if stored is not None:
         others = stored.filter(_month_filter(months) & (F.col("delivery") != F.lit(delivery)))
         rebuilt = others.unionByName(incoming)
-    rebuilt.write.parquet(f"{staging}/rebuilt")
-    staged = spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/rebuilt")
+    staging = f"{store.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    rebuilt.write.parquet(staging)
+    staged = spark.read.schema(STORED_SCHEMA).parquet(staging)
     write_trips_partitioned(staged, _rides_path(store), tuple(MONTH_KEYS), replace_partitions=True)
 
 
