@@ -30,3 +30,15 @@ def test_percent_change_matches_python(spark, values):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert (g is None and w is None) or (g is not None and w is not None and math.isclose(g, w, rel_tol=1e-12))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet='a,"\r 9', max_size=30), min_size=1, max_size=20))
+def test_line_split_matches_python(spark, lines):
+    from pyspark.sql import functions as F
+
+    from tripscope.functions.lines import split_fields
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
+    got = [r["f"] for r in df.select("i", split_fields(F.col("v")).alias("f")).orderBy("i").collect()]
+    assert got == [v.rstrip(",").split(",") for v in lines]
