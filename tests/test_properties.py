@@ -42,3 +42,34 @@ def test_line_split_matches_python(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
     got = [r["f"] for r in df.select("i", split_fields(F.col("v")).alias("f")).orderBy("i").collect()]
     assert got == [v.rstrip(",").split(",") for v in lines]
+
+
+def _python_time(text: str):
+    import re
+    from datetime import datetime
+
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+        return None
+    try:
+        return datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+_time_texts = st.builds(
+    lambda y, mo, d, h, mi, s: f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}",
+    st.integers(1970, 2099), st.integers(0, 13), st.integers(0, 32),
+    st.integers(0, 25), st.integers(0, 61), st.integers(0, 61),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(_time_texts, st.text(alphabet="0123456789-: ", max_size=20)), min_size=1, max_size=25))
+def test_time_parsing_matches_python(spark, texts):
+    from pyspark.sql import functions as F
+
+    from tripscope.functions.lines import parse_trip_time
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r["p"] for r in df.select("i", parse_trip_time(F.col("t")).alias("p")).orderBy("i").collect()]
+    assert got == [_python_time(t) for t in texts]
