@@ -164,3 +164,17 @@ def test_archive_stream_reads_zip_files_landing_in_a_folder(spark, scratch):
     want = _rows(clean_bike_trips(archive_lines(unpack_archives(rows))))
     assert len(got) == 10
     assert_same_rows(got, want)
+
+
+def test_timer_triggered_stream_drains_and_stops(spark, sf001, scratch):
+    out = os.path.join(scratch, "out")
+    query = bike_streams.start_bike_monthly_counts(
+        spark, os.path.join(sf001, "bike_lines.parquet"), out, available_now=False, processing_time="1 second"
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(_rows(bike_streams.stored_monthly_counts(spark, out)))
+    want = sorted(_rows(bike.volume_trend_monthly(spark, sf001).select("year", "month", "trips")))
+    assert got == want
