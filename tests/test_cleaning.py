@@ -113,3 +113,16 @@ def test_layout_census_counts(spark):
     assert r["lines"] == len(CASES)
     assert r["current_lines"] + r["legacy_lines"] + r["other_lines"] == r["lines"]
     assert r["header_lines"] == 2
+
+
+def test_reconciliation_fails_when_lines_go_missing(spark, scratch):
+    import os
+
+    from tripscope.plans.bike import LineCountMismatch, reconcile_outcomes
+
+    rows = [("f.csv", i + 1, line) for i, (line, _) in enumerate(CASES)]
+    lines = spark.createDataFrame(rows, "source_file string, line_no long, value string")
+    staged = cleaning.classify_bike_lines(lines)
+    reconcile_outcomes(spark, lines, staged, os.path.join(scratch, "ok"))
+    with pytest.raises(LineCountMismatch):
+        reconcile_outcomes(spark, lines, staged.filter("line_no > 1"), os.path.join(scratch, "short"))
