@@ -12,11 +12,16 @@ import re
 
 import numpy as np
 
-WORDS_KEPT = 400_000
-WORDS_AT_ONCE = 20_000
+WORDS_KEPT = 600_000
+WORDS_JOINED = 2_000
+STRINGS_AT_ONCE = 16
 
 #: Byte-level tokenizers keep a space with the word behind it: cut before such a space.
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+#: White space beside a space, or a space at the end: not every space begins a word.
+LOOSE_SPACE = re.compile(r" (?:\s|\Z)|[^\S ] ")
+#: Stands between words that are encoded as one string.
+BREAK = "\x00"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,35 +38,60 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, drops_spaces: bool) -> None:
+        # A task owns one core; set before the library is first used.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.drops_spaces = drops_spaces
         self.known: dict[str, bytes] = {}
+        size = self.tokenizer.get_vocab_size()
+        # A byte-level token has one character for each byte.
+        self.widths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
+        self.break_id = self.tokenizer.encode(BREAK, add_special_tokens=False).ids
 
     def _split(self, text: str) -> list[str]:
+        """Words of a text; all but the first have a space before them."""
         if self.drops_spaces:
             return text.replace("\n", " ").split(" ")
-        head, *words = SPACE_BEFORE_WORD.split(text)
-        return [head, *[" " + word for word in words]]
+        return SPACE_BEFORE_WORD.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(code.ids, "<u4") for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            batch = words[at : at + WORDS_AT_ONCE]
-            for word, code in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-                self.known[word] = np.array(code.ids, "<u4").tobytes()
+        """Encode words many at a time and cut the ids where the words end."""
+        groups = [words[at : at + WORDS_JOINED] for at in range(0, len(words), WORDS_JOINED)]
+        for at in range(0, len(groups), STRINGS_AT_ONCE):
+            some = groups[at : at + STRINGS_AT_ONCE]
+            joined = [f" {BREAK} ".join(own) if self.drops_spaces else " " + " ".join(own) for own in some]
+            for own, ids in zip(some, self._ids(joined)):
+                if self.drops_spaces:
+                    ends = np.flatnonzero(np.r_[ids, self.break_id] == self.break_id[0])
+                    begins = np.r_[0, ends[:-1] + 1]
+                else:
+                    places = np.cumsum([len(word.encode("utf-8", "replace")) + 1 for word in own])
+                    ends = np.searchsorted(np.cumsum(self.widths[ids]), places) + 1
+                    begins = np.r_[0, ends[:-1]]
+                code = ids.tobytes()
+                self.known.update(zip(own, [code[b:e] for b, e in zip((4 * begins).tolist(), (4 * ends).tolist())]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, four bytes each."""
-        split = [self._split(text) for text in texts]
+        if self.drops_spaces:
+            split = [[] if BREAK in text else self._split(text) for text in texts]
+            heads = self._ids([text if BREAK in text else "" for text in texts])
+        else:
+            split = [self._split(text) for text in texts]
+            heads = self._ids([words.pop(0) for words in split])
         new = set().union(*split) - self.known.keys()
         if len(new) + len(self.known) > WORDS_KEPT:
             self.known = {}
             new = set().union(*split)
         self._learn(list(new))
         get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        return [head.tobytes() + b"".join(map(get, words)) for head, words in zip(heads, split)]
 
 
 def text_groups(texts: list[str], most_chars: int = 4_000_000) -> list[slice]:
