@@ -112,3 +112,15 @@ def test_month_range_listing(spark, scratch):
     listed = read_monthly_archives(spark, scratch, "202102", "202104").select("path").collect()
     assert sorted(os.path.basename(r["path"])[:6] for r in listed) == ["202102", "202103"]
     assert read_monthly_archives(spark, scratch, "201901", "201902").count() == 0
+
+
+def test_encrypted_archive_gives_only_its_status_row(spark):
+    good = _zip({"a.csv": f"{HEADER}\n{TRIP}\n".encode()})
+    # Made up: the same archive with its members marked as encrypted.
+    locked = bytearray(good)
+    locked[6] |= 1
+    locked[good.rindex(b"PK\x01\x02") + 8] |= 1
+    rows = spark.createDataFrame([("good.zip", bytearray(good)), ("locked.zip", locked)], "path string, content binary")
+    out = unpack_archives(rows).collect()
+    assert sorted((r["path"], r["readable"], r["line_no"]) for r in out if r["line_no"] is None) == [("good.zip", True, None), ("locked.zip", False, None)]
+    assert sum(r["line_no"] is not None for r in out) == 2

@@ -17,6 +17,7 @@ CASES = {
     "clean_bike_trips": (bike.clean_bike_trips, bike.CLEAN_BIKE_TRIPS_SQL),
     "bike_line_rejects": (bike.bike_line_rejects, bike.BIKE_LINE_REJECTS_SQL),
     "bike_reject_summary": (bike.bike_reject_summary, bike.BIKE_REJECT_SUMMARY_SQL),
+    "bike_reject_trend_monthly": (bike.bike_reject_trend_monthly, bike.BIKE_REJECT_TREND_MONTHLY_SQL),
     "bike_layout_census": (bike.bike_layout_census, bike.BIKE_LAYOUT_CENSUS_SQL),
     "clean_trip_file_roundtrip": (bike.clean_trip_file_roundtrip, bike.CLEAN_TRIP_FILE_ROUNDTRIP_SQL),
     "bike_trip_seconds": (bike.bike_trip_seconds, bike.BIKE_TRIP_SECONDS_SQL),

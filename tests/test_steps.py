@@ -23,7 +23,9 @@ def test_line_steps_account_for_every_line(spark, sf001):
     assert steps.drop_header_lines(spark, sf001).count() == lines - headers
     union = steps.union_trip_layouts(spark, sf001).count()
     assert union == census[0] + census[1] - headers
-    assert steps.filter_delimited_lines(spark, sf001).count() <= lines
+    texts = [r["value"] for r in steps.split_fields(spark, sf001).join(bike.bike_lines(spark, sf001), ["source_file", "line_no"]).select("value").distinct().collect()]
+    kept = {r["value"] for r in steps.filter_delimited_lines(spark, sf001).select("value").distinct().collect()}
+    assert kept == {t for t in texts if len(t.rstrip(",").split(",")) >= 2}
 
 
 def test_positive_duration_step_equals_cleaning(spark, sf001):
@@ -49,8 +51,6 @@ def test_sink_steps_write_the_expected_files(spark, sf001):
     report = [r["value"] for r in steps.write_report_csv(spark, sf001).collect()]
     assert "year,month,trips,avg_daily_trips,change_pct" in report
     stored = steps.write_trips_parquet(spark, sf001)
-    files = {f for f in stored.inputFiles()}
-    assert all(pq.ParquetFile(f.replace("file:", "")).metadata.num_rows <= 5000 for f in files)
     assert stored.count() == steps.add_hour_band(spark, sf001).count()
     assert set(steps.drop_unused_columns(spark, sf001).columns) == {
         "pickup_datetime", "trip_miles", "shared_request_flag", "shared_match_flag"
@@ -79,3 +79,11 @@ def test_union_of_separate_layout_tables(spark):
     assert sorted(map(tuple, both)) == [("c.csv", "1", "4"), ("l.csv", "5", "8")]
     mixed = columns.project_trip_fields(columns.split_fields(cur.unionByName(leg))).select("source_file", "start_lat", "end_lng")
     assert sorted(map(tuple, mixed.collect())) == [("c.csv", "1", "4"), ("l.csv", "5", "8")]
+
+
+def test_previous_period_values(spark):
+    from tripscope.operators.trends import add_previous_period
+
+    rows = spark.createDataFrame([(2021, 2, 7), (2020, 12, 5), (2021, 1, None)], "year int, month int, trips int")
+    out = add_previous_period(rows, "trips", ["year", "month"]).orderBy("year", "month").collect()
+    assert [r["previous_trips"] for r in out] == [None, 5, None]

@@ -14,7 +14,7 @@ from tripscope.plans import bike, rides
 from tripscope.plans.storage import load_delivery, read_store
 from tripscope.sources.bike import read_clean_trips
 from tripscope.sources.rides import MissingColumnsError, read_ride_trips
-from tripscope.sources.sinks import write_clean_trips, write_counts_tsv, write_report_csv
+from tripscope.sources.sinks import read_report_csv, write_clean_trips, write_counts_tsv, write_report_csv
 
 
 def _rows(df):
@@ -96,6 +96,68 @@ def test_upsert_replaces_only_touched_months_and_is_idempotent(spark, sf001, scr
     assert_same_rows(_rows(read_store(spark, store)), _rows(rides.enriched_rides(spark, sf001)))
 
 
+def test_load_finishes_a_stopped_replacement(spark, sf001, scratch, monkeypatch):
+    from tripscope.plans import storage
+
+    table = pq.read_table(os.path.join(sf001, "ride_trips.parquet"))
+    half = table.num_rows // 2
+    first, second = os.path.join(scratch, "first.parquet"), os.path.join(scratch, "second.parquet")
+    pq.write_table(table.slice(0, half), first)
+    pq.write_table(table.slice(half), second)
+    store = os.path.join(scratch, "stopped")
+    load_delivery(spark, store, first)
+    monkeypatch.setattr(storage, "_swap_in", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+    with pytest.raises(InterruptedError):
+        load_delivery(spark, store, second)
+    monkeypatch.undo()
+    # The replacement had already taken away one month's stored rows.
+    pickup = next(t for t in table["pickup_datetime"].slice(half).to_pylist() if t)
+    os.rename(os.path.join(store, "rides", f"year={pickup.year}", f"month={pickup.month}"), os.path.join(scratch, "taken"))
+    load_delivery(spark, store, second)
+    both = rides.enrichment.enrich_ride_trips(read_ride_trips(spark, os.path.join(sf001, "ride_trips.parquet")))
+    assert_same_rows(_rows(read_store(spark, store)), _rows(both))
+
+
+def test_every_file_of_a_delivery_is_checked(spark, sf001, scratch):
+    # The second file of a made-up delivery lacks two fee columns.
+    table = pq.read_table(os.path.join(sf001, "ride_trips.parquet")).slice(0, 10)
+    folder = os.path.join(scratch, "delivery")
+    os.makedirs(folder)
+    pq.write_table(table, os.path.join(folder, "a.parquet"))
+    pq.write_table(table.drop_columns(["tolls", "tips"]), os.path.join(folder, "b.parquet"))
+    with pytest.raises(MissingColumnsError, match="b.parquet"):
+        read_ride_trips(spark, folder)
+
+
+def test_report_csv_tells_empty_from_null(spark, scratch):
+    report = spark.createDataFrame([("", 1), (None, 2), ("Y", 3)], "flag string, n int")
+    path = os.path.join(scratch, "report")
+    write_report_csv(report, path, ["n"])
+    assert_same_rows(_rows(read_report_csv(spark, path, report.schema)), _rows(report))
+
+
+def test_clean_bike_trips_of_an_empty_table(spark, sf001, scratch):
+    pq.write_table(pq.read_table(os.path.join(sf001, "bike_lines.parquet")).slice(0, 0), os.path.join(scratch, "bike_lines.parquet"))
+    assert bike.clean_bike_trips(spark, scratch).count() == 0
+
+
+def test_counting_trips_parses_no_coordinates(spark, sf001):
+    plan = bike.profiles.bike_count_total(bike.clean_trips(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and "start_lat" not in plan
+
+
+def test_fee_outliers_match_plain_python(spark, sf001):
+    groups: dict[tuple, list[float]] = {}
+    for r in rides.enriched_rides(spark, sf001).select("year", "month", "company", "total_fee").collect():
+        groups.setdefault(tuple(r)[:3], []).append(r["total_fee"])
+    expected = []
+    for key, fees in groups.items():
+        limit = sorted(fees)[-(-99 * len(fees) // 100) - 1]
+        expected += [(*key, "negative" if fee < 0 else "high", fee, limit) for fee in fees if fee < 0 or fee > limit]
+    found = rides.ride_fee_outliers_monthly(spark, sf001)
+    assert_same_rows([tuple(r)[:6] for r in found.collect()], expected)
+
+
 def test_missing_required_column_fails(spark, scratch):
     # A made-up delivery without the tolls column.
     path = os.path.join(scratch, "bad.parquet")

@@ -50,9 +50,9 @@ def test_zoned_minutes_across_changes(spark):
 def test_forecast_matches_numpy(spark):
     months = [(2020 + (m // 12), m % 12 + 1) for m in range(30)]
     trips = [int(1000 + 20 * i + (150 if mo in (6, 7) else 0)) for i, (_, mo) in enumerate(months)]
-    rows = [("s", y, mo, n) for (y, mo), n in zip(months, trips)] + [("s", 2037, 1, 1)]
+    rows = [("s", y, mo, n) for (y, mo), n in zip(months, trips)] + [("s", 2037, 1, 5), ("s", None, None, 2)]
     history = spark.createDataFrame(rows, "series string, year int, month int, trips long")
-    out = forecast.forecast_monthly_volume(history, horizon=3).collect()
+    out = forecast.forecast_monthly_volume(history, (2020, 1), (2022, 12), horizon=3).collect()
     t = np.array([y * 12 + mo - 1 for y, mo in months], dtype=float)
     slope, intercept = np.polyfit(t, np.array(trips, dtype=float), 1)
     ratio = {}
@@ -65,7 +65,15 @@ def test_forecast_matches_numpy(spark):
         assert math.isclose(r["trend_trips"], trend, rel_tol=1e-6)
         assert math.isclose(r["seasonal_factor"], float(np.mean(ratio[r["month"]])), rel_tol=1e-6)
         assert r["forecast_trips"] == max(0, round(trend * float(np.mean(ratio[r["month"]]))))
-        assert r["history_months"] == 30
+        assert (r["history_months"], r["outside_months"], r["outside_trips"]) == (30, 2, 7)
+
+
+def test_forecast_keeps_tiny_months(spark):
+    # The last month has a thousandth of the usual trips, as in a shutdown.
+    rows = [("s", 2021, m, 1000) for m in range(1, 12)] + [("s", 2021, 12, 1)]
+    history = spark.createDataFrame(rows, "series string, year int, month int, trips long")
+    out = forecast.forecast_monthly_volume(history, (2021, 1), (2021, 12), horizon=1).collect()
+    assert [(r["year"], r["month"], r["history_months"], r["outside_months"]) for r in out] == [(2022, 1, 12, 0)]
 
 
 def test_forecast_job_covers_both_series(spark, sf001):

@@ -44,19 +44,13 @@ def classify_bike_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     is_current = F.size(f) == CURRENT_LAYOUT["fields"]
     cur_start, cur_end = current_time_texts(f)
     leg_start, leg_end = legacy_time_texts(f)
-    coordinates = [
-        parse_coordinate(F.when(is_current, field(f, ci)).otherwise(field(f, li))).alias(name)
-        for name, ci, li in zip(
-            CLEAN_TRIP_COLUMNS[2:], CURRENT_LAYOUT["coordinates"], LEGACY_LAYOUT["coordinates"]
-        )
-    ]
     parsed = split.select(
         *lines.columns,
         layout_of(f).alias("_layout"),
         is_header(f).alias("_header"),
         parse_trip_time(F.when(is_current, cur_start).otherwise(leg_start)).alias("start_time"),
         parse_trip_time(F.when(is_current, cur_end).otherwise(leg_end)).alias("end_time"),
-        *coordinates,
+        F.col(_FIELDS),
     )
     start, end = F.col("start_time"), F.col("end_time")
     reason = (
@@ -69,14 +63,24 @@ def classify_bike_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     row = F.struct(
         F.col("reject_reason"),
         F.coalesce(F.col("reject_reason"), F.lit(KEPT)).alias("outcome"),
-        *[F.col(c) for c in CLEAN_TRIP_COLUMNS],
+        start.alias("start_time"),
+        end.alias("end_time"),
+        F.col(_FIELDS),
     )
     # Emit each line's outcome as a row of its own (a one-element inline).  A
     # filter on the outcome then reads these values; without this step
     # Catalyst pushes such filters below the parsing and repeats the split
     # and the regular expressions once for every reference.  The input
     # columns pass beside it, so a job that does not use them never reads them.
-    return checked.select(*lines.columns, F.inline(F.array(row)))
+    # The fields go along, so coordinates are parsed only where they are used.
+    judged = checked.select(*lines.columns, F.inline(F.array(row)))
+    coordinates = [
+        parse_coordinate(F.when(is_current, field(f, ci)).otherwise(field(f, li))).alias(name)
+        for name, ci, li in zip(
+            CLEAN_TRIP_COLUMNS[2:], CURRENT_LAYOUT["coordinates"], LEGACY_LAYOUT["coordinates"]
+        )
+    ]
+    return judged.select(*lines.columns, "reject_reason", "outcome", "start_time", "end_time", *coordinates)
 
 
 def kept_trips(classified: DataFrame) -> DataFrame:

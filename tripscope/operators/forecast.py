@@ -10,9 +10,10 @@ over the month index times a seasonal factor per calendar month:
   months with calendar month ``m`` (1.0 when the month was never seen);
 * the forecast of a future month is ``trend(t) * factor(m)``.
 
-Months holding less than ``sparse_share`` of the series' median month are
-treated as stray records (for example a mistyped year) and left out of
-the fit.  All inputs are monthly aggregates, so their size follows the
+The fit covers an explicit range of months, so that stray records (for
+example of a mistyped year) do not bend the trend; what lies outside is
+counted in the result.  Every month inside the range counts, however small.
+All inputs are monthly aggregates, so their size follows the
 calendar; the small joins below are between such aggregates.
 """
 
@@ -30,6 +31,8 @@ FORECAST_COLUMNS = [
     "trend_trips",
     "seasonal_factor",
     "history_months",
+    "outside_months",
+    "outside_trips",
 ]
 
 
@@ -40,15 +43,24 @@ def monthly_series(facts: DataFrame, series: str) -> DataFrame:
     )
 
 
-def forecast_monthly_volume(history: DataFrame, horizon: int = 6, sparse_share: float = 0.01) -> DataFrame:
-    """Forecast ``horizon`` months after each series' last month.
+def forecast_monthly_volume(
+    history: DataFrame, first: tuple[int, int], last: tuple[int, int], horizon: int = 6
+) -> DataFrame:
+    """Forecast ``horizon`` months after each series' last month in the range.
 
-    ``history`` has columns series, year, month, trips (one row per month).
+    ``history`` has columns series, year, month, trips (one row per month);
+    ``first`` and ``last`` are the (year, month) that bound the fit.
+    ``outside_months`` and ``outside_trips`` tell what lies outside; rows
+    without a month count there too.
     """
     t = F.col("year") * 12 + F.col("month") - 1
-    indexed = history.filter(F.col("year").isNotNull() & F.col("month").isNotNull()).withColumn("t", t)
-    medians = indexed.groupBy("series").agg(F.percentile_approx("trips", 0.5).alias("_median"))
-    dense = indexed.join(medians, "series").filter(F.col("trips") >= F.col("_median") * sparse_share)
+    inside = F.coalesce(t.between(first[0] * 12 + first[1] - 1, last[0] * 12 + last[1] - 1), F.lit(False))
+    indexed = history.withColumn("t", t).withColumn("_inside", inside)
+    outside = indexed.groupBy("series").agg(
+        F.count_if(~F.col("_inside")).cast("int").alias("outside_months"),
+        F.coalesce(F.sum(F.when(~F.col("_inside"), F.col("trips"))), F.lit(0)).alias("outside_trips"),
+    )
+    dense = indexed.filter("_inside")
     fits = dense.groupBy("series").agg(
         F.regr_slope("trips", "t").alias("slope"),
         F.regr_intercept("trips", "t").alias("intercept"),
@@ -82,7 +94,7 @@ def forecast_monthly_volume(history: DataFrame, horizon: int = 6, sparse_share:
     future = future.withColumns(
         {"year": F.floor(F.col("t") / 12).cast("int"), "month": (F.pmod(F.col("t"), F.lit(12)) + 1).cast("int")}
     )
-    joined = future.join(ratios, ["series", "month"], "left")
+    joined = future.join(ratios, ["series", "month"], "left").join(outside, "series")
     trend = F.col("intercept") + F.col("slope") * F.col("t")
     factor = F.coalesce(F.col("seasonal_factor"), F.lit(1.0))
     return joined.select(
@@ -94,4 +106,6 @@ def forecast_monthly_volume(history: DataFrame, horizon: int = 6, sparse_share:
         trend.alias("trend_trips"),
         factor.alias("seasonal_factor"),
         "history_months",
+        "outside_months",
+        "outside_trips",
     ).orderBy("series", "year", "month")

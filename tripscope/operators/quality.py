@@ -10,6 +10,8 @@ from tripscope.schemas import COMPANY_BY_LICENSE, RIDE_COLUMNS
 # Pickup months of the study: from 2019-02-01 up to, not including, 2022-07-01.
 STUDY_START = "2019-02-01 00:00:00"
 STUDY_END = "2022-07-01 00:00:00"
+# The first and last of these months.
+STUDY_MONTHS = ((2019, 2), (2022, 6))
 
 
 def dedupe_rows(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -8,13 +8,13 @@ every report up from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import duration_minutes, indexed_hour_band
 from tripscope.operators import cleaning, profiles, rankings, summaries, trends
 from tripscope.operators.quantiles import quantiles_by
-from tripscope.schemas import CLEAN_TRIP_COLUMNS, KEPT
+from tripscope.schemas import CLEAN_TRIP_COLUMNS, KEPT, OUTCOMES
 from tripscope.sources.bike import read_bike_lines, read_clean_trips
 from tripscope.sources.sinks import (
     read_counts_tsv,
@@ -83,7 +83,8 @@ def clean_bike_trips(spark: SparkSession, data_dir: str, out_dir: str | None = N
         *CLEAN_TRIP_COLUMNS,
     )
     staged.write.partitionBy("outcome").parquet(f"{out}/classified")
-    stored = spark.read.parquet(f"{out}/classified")
+    # The declared schema also reads the folder that no lines at all leave.
+    stored = spark.read.schema(staged.schema).parquet(f"{out}/classified")
     reconcile_outcomes(spark, bike_lines(spark, data_dir), stored, f"{out}/outcome_counts")
     kept = stored.filter(F.col("outcome") == KEPT).select(*CLEAN_TRIP_COLUMNS)
     write_clean_trips(kept, f"{out}/trips")
@@ -119,6 +120,22 @@ def bike_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.outcome_counts(classified_lines(spark, data_dir))
 
 
+def bike_reject_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines per export month and reason, with the change of their share from month to month."""
+    reasons = [o for o in OUTCOMES if o != KEPT]
+    months = (
+        classified_lines(spark, data_dir)
+        .groupBy(F.substring("source_file", 1, 6).alias("export_month"))
+        .agg(F.count("*").alias("lines"), *[F.count_if(F.col("reject_reason") == r).alias(r) for r in reasons])
+    )
+    counts = months.select(
+        "export_month", "lines", F.stack(F.lit(len(reasons)), *[x for r in reasons for x in (F.lit(r), F.col(r))]).alias("reject_reason", "rejected_lines")
+    ).withColumn("reject_pct", F.col("rejected_lines") / F.col("lines") * 100)
+    previous = F.lag("reject_pct").over(Window.partitionBy("reject_reason").orderBy("export_month"))
+    change = F.try_divide(F.col("reject_pct") - previous, previous) * 100
+    return counts.select("export_month", "reject_reason", "lines", "rejected_lines", "reject_pct", change.alias("change_pct"))
+
+
 def bike_layout_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: lines by layout, other lines and header lines."""
     return cleaning.layout_census(bike_lines(spark, data_dir))
@@ -394,6 +411,20 @@ BIKE_LINE_REJECTS_SQL = (
     + "SELECT source_file, line_no, value, reject_reason FROM classified WHERE reject_reason IS NOT NULL"
 )
 
+BIKE_REJECT_TREND_MONTHLY_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + """
+, months AS (SELECT substr(source_file, 1, 6) AS export_month, CAST(count(*) AS BIGINT) AS lines FROM classified GROUP BY 1),
+shares AS (
+  SELECT m.export_month, r.reject_reason, m.lines,
+    (SELECT count(*) FROM classified c WHERE c.reject_reason = r.reject_reason AND substr(c.source_file, 1, 6) = m.export_month) AS rejected_lines
+  FROM months m CROSS JOIN (VALUES ('field_count'), ('header'), ('bad_timestamp'), ('non_positive_duration')) AS r(reject_reason)
+),
+changes AS (SELECT *, rejected_lines / lines * 100 AS reject_pct, lag(rejected_lines / lines * 100) OVER (PARTITION BY reject_reason ORDER BY export_month) AS previous FROM shares)
+SELECT export_month, reject_reason, lines, rejected_lines, reject_pct, (reject_pct - previous) / nullif(previous, 0) * 100 AS change_pct FROM changes
+"""
+)
+
 BIKE_REJECT_SUMMARY_SQL = (
     CLEAN_TRIPS_CTE_SQL
     + """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.operators import compare, forecast
+from tripscope.operators.quality import STUDY_MONTHS
 from tripscope.plans.bike import CLEAN_TRIPS_CTE_SQL as _BIKE_CTE
 from tripscope.plans.bike import trip_facts as bike_facts
 from tripscope.plans.rides import ENRICHED_CTE_SQL as _RIDE_CTE
@@ -41,7 +42,9 @@ def ride_monthly_volume_forecast(
         forecast.monthly_series(ride_facts(spark, data_dir), "ride")
     )
     history.write.parquet(f"{out}/monthly_history")
-    return forecast.forecast_monthly_volume(spark.read.parquet(f"{out}/monthly_history"), horizon)
+    return forecast.forecast_monthly_volume(
+        spark.read.parquet(f"{out}/monthly_history"), STUDY_MONTHS[0], STUDY_MONTHS[1], horizon
+    )
 
 
 # --------------------------------------------------------------- reference SQL

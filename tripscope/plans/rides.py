@@ -7,13 +7,17 @@ the enriched rides once and roll every output up from it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripscope.functions.rides import company_of, total_fee
 from tripscope.operators import enrichment, profiles, quality, rankings, summaries, trends
 from tripscope.operators.quantiles import approx_distinct_by, quantiles_by
 from tripscope.plans.storage import upsert_ride_deliveries
-from tripscope.schemas import ENRICHED_RIDE_SCHEMA, RIDE_COLUMNS
+from tripscope.schemas import ENRICHED_RIDE_SCHEMA, FEE_COLUMNS, RIDE_COLUMNS
 from tripscope.sources.rides import reconcile_ride_layouts as _reconcile
 from tripscope.sources.sinks import read_report_csv, run_together, write_report_csv, write_trips_partitioned
 from tripscope.sources.workspace import new_run_dir, table_path
@@ -99,6 +103,32 @@ def dedupe_ride_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedupe_rows(reconcile_ride_layouts(spark, data_dir))
 
 
+def ride_fee_outliers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides with a negative fee or one above the 99th percentile of their pickup month and company."""
+    pickup = F.col("pickup_datetime")
+    keys = ["year", "month", "company"]
+    rides = ride_history(spark, data_dir).withColumns(
+        {
+            "year": F.year(pickup),
+            "month": F.month(pickup),
+            "company": company_of(F.col("hvfhs_license_num")),
+            "total_fee": total_fee(),
+        }
+    )
+    limits = rides.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY total_fee)").alias("fee_limit")
+    )
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    fault = F.when(F.col("total_fee") < 0, "negative").when(F.col("total_fee") > F.col("fee_limit"), "high")
+    places = ["pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid", "trip_miles"]
+    return (
+        rides.join(limits, same)
+        .withColumn("fault", fault)
+        .filter(F.col("fault").isNotNull())
+        .select(*keys, "fault", "total_fee", "fee_limit", "hvfhs_license_num", *places, *FEE_COLUMNS)
+    )
+
+
 def ride_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault counts per source layout and pickup month."""
     return quality.ride_data_quality(ride_history(spark, data_dir))

@@ -72,9 +72,9 @@ def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_trips_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched rides stored as Parquet with at most 5,000 rows per file, read back."""
+    """Enriched rides stored as Parquet, read back."""
     out = new_run_dir(spark, "write_trips_parquet")
-    sinks.write_trips_parquet(enriched_rides(spark, data_dir), f"{out}/rides", max_records=5000)
+    sinks.write_trips_parquet(enriched_rides(spark, data_dir), f"{out}/rides")
     return spark.read.schema(ENRICHED_RIDE_SCHEMA).parquet(f"{out}/rides")
 
 

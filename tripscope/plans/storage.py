@@ -9,7 +9,9 @@ Every stored row remembers the delivery it came from.  A touched month is
 rebuilt as its stored rows from *other* deliveries plus the new delivery's
 rows, so it always equals the rows of all deliveries received so far.
 Loading a delivery again, or rerunning a stopped load from the start,
-therefore leaves the store as a single run would.  Each load reads only
+therefore leaves the store as a single run would.  Rebuilt months are
+staged and noted in a journal before they replace the stored ones; a load
+that finds a noted but unfinished replacement completes it first.  Each load reads only
 the touched month folders of the store and the delivery itself.
 """
 
@@ -20,12 +22,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tripscope.operators.enrichment import enrich_ride_trips
 from tripscope.schemas import ENRICHED_RIDE_SCHEMA
 from tripscope.sources.rides import read_ride_trips
 from tripscope.sources.sinks import write_trips_partitioned
+from tripscope.sources.workspace import path_exists, remove_own_folder
 
 MONTH_KEYS = ["year", "month"]
 STORED_SCHEMA = T.StructType(ENRICHED_RIDE_SCHEMA.fields + [T.StructField("delivery", T.StringType())])
@@ -41,10 +43,34 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _stored_rows(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(STORED_SCHEMA).parquet(_rides_path(store))
-    except AnalysisException:
+    if not path_exists(spark, _rides_path(store)):
         return None
+    return spark.read.schema(STORED_SCHEMA).parquet(_rides_path(store))
+
+
+def _note(spark: SparkSession, store: str, staging: str, state: str) -> None:
+    """Add one line to the store's journal."""
+    spark.createDataFrame([(staging, state)], "staging string, state string").coalesce(1).write.mode("append").json(
+        f"{store.rstrip('/')}/_journal"
+    )
+
+
+def _swap_in(spark: SparkSession, store: str, staging: str) -> None:
+    """Replace the months that ``staging`` holds, and note that it is done."""
+    staged = spark.read.schema(STORED_SCHEMA).parquet(staging)
+    write_trips_partitioned(staged, _rides_path(store), tuple(MONTH_KEYS), replace_partitions=True)
+    _note(spark, store, staging, "done")
+
+
+def finish_pending(spark: SparkSession, store: str) -> None:
+    """Complete the replacement that a stopped load left unfinished, if any."""
+    journal = f"{store.rstrip('/')}/_journal"
+    if not path_exists(spark, journal):
+        return
+    notes = spark.read.schema("staging string, state string").json(journal)
+    open_notes = notes.groupBy("staging").agg(F.max(F.col("state") == "done").alias("done")).filter("NOT done")
+    for row in open_notes.collect():  # one at most: every load finishes it before it adds another
+        _swap_in(spark, store, row["staging"])
 
 
 def _month_filter(months: list[tuple]) -> F.Column:
@@ -64,8 +90,10 @@ def load_delivery(spark: SparkSession, store: str, delivery: str) -> None:
     twelve per calendar year present, so the list is small and becomes a
     partition filter on the store.  The rebuilt months are staged in a
     fresh folder first (so the store is never read and replaced by the same
-    step), then swapped in with a dynamic partition overwrite.
+    step), then swapped in with a dynamic partition overwrite; after that
+    the staged copy is removed.
     """
+    finish_pending(spark, store)
     incoming = enrich_ride_trips(read_ride_trips(spark, delivery)).withColumn("delivery", F.lit(delivery))
     # Only the pickup time is read to find the touched months.
     months = [(r["year"], r["month"]) for r in incoming.select(*MONTH_KEYS).distinct().collect()]
@@ -78,8 +106,9 @@ def load_delivery(spark: SparkSession, store: str, delivery: str) -> None:
         rebuilt = others.unionByName(incoming)
     staging = f"{store.rstrip('/')}/_staging/{uuid.uuid4().hex}"
     rebuilt.write.parquet(staging)
-    staged = spark.read.schema(STORED_SCHEMA).parquet(staging)
-    write_trips_partitioned(staged, _rides_path(store), tuple(MONTH_KEYS), replace_partitions=True)
+    _note(spark, store, staging, "pending")
+    _swap_in(spark, store, staging)
+    remove_own_folder(spark, staging)
 
 
 def upsert_ride_deliveries(spark: SparkSession, store: str, deliveries: list[str]) -> DataFrame:

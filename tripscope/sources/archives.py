@@ -77,7 +77,8 @@ def unpack_archive(path: str, content: bytes, batch_rows: int = BATCH_ROWS) -> I
 
     The first frame is the archive's status row (member and line NULL).
     An archive that is not a complete, readable zip (bad directory, bad
-    member data or checksum) yields only its status row.  Members are split
+    member data or checksum, an encrypted member or an unknown compression)
+    yields only its status row.  Members are split
     at '\\n' only; carriage returns stay in the text, and the empty piece
     after a final newline is not a line.
     """
@@ -86,7 +87,7 @@ def unpack_archive(path: str, content: bytes, batch_rows: int = BATCH_ROWS) -> I
         bad = archive.testzip()
         if bad is not None:
             raise zipfile.BadZipFile(f"checksum mismatch in member {bad}")
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, zlib.error) as exc:
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError, RuntimeError, zlib.error) as exc:
         yield _frame(path, [None], [None], [None], readable=False, error=f"{type(exc).__name__}: {exc}")
         return
     yield _frame(path, [None], [None], [None])

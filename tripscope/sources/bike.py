@@ -22,13 +22,14 @@ def read_bike_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_trip_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Many CSV export files scanned as one table of lines, headers included.
 
-    ``source_file`` is the file name; the line's text is ``value``.  Files
-    are split across tasks by Spark's text source, so no task holds a
+    ``source_file`` is the name of the export, which is a ``.csv`` file or a
+    folder of that name holding its parts; the line's text is ``value``.
+    Files are split across tasks by Spark's text source, so no task holds a
     whole file.
     """
-    return spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("source_file"), F.col("value")
-    )
+    export = F.regexp_extract("_metadata.file_path", r"([^/=]+\.csv)(?:/[^/]*)?$", 1)
+    name = F.when(export != "", export).otherwise(F.col("_metadata.file_name"))
+    return spark.read.text(paths).select(name.alias("source_file"), F.col("value"))
 
 
 CLEAN_TRIP_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CLEAN_TRIP_COLUMNS])

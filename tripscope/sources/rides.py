@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,18 @@ def check_columns(found: list[str], required: list[str], what: str) -> None:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def check_ride_files(spark: SparkSession, path: str, required: list[str]) -> None:
+    """Raise with the file's name when any file under ``path`` lacks a required column.
+
+    Each file's footer is read on its own: Spark looks at one file of a
+    folder only, and merged footers would hide a gap.
+    """
+    files = spark.read.parquet(path).inputFiles() or [path]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).columns, files)):
+            check_columns(found, required, file)
+
+
 def read_ride_trips(
     spark: SparkSession,
     path: str,
@@ -29,13 +43,13 @@ def read_ride_trips(
 ) -> DataFrame:
     """Monthly ride Parquet read with a declared schema.
 
-    The files' own schema is only consulted to check that the required
+    Every file's own schema is only consulted to check that the required
     columns exist; the data is read with ``schema``, which widens 32-bit
     zone ids to 64 bits, matches names case-insensitively and gives NULL
     for a column a layout lacks.  File footers are never merged.
     """
     required = REQUIRED_RIDE_COLUMNS if required is None else required
-    check_columns(spark.read.parquet(path).columns, required, path)
+    check_ride_files(spark, path, required)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -91,11 +91,16 @@ def write_report_csv(report: DataFrame, path: str, order_by: list, mode: str = "
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A report written by ``write_report_csv``, with its columns typed by ``schema``."""
+    """A report written by ``write_report_csv``, with its columns typed by ``schema``.
+
+    NULL is written as nothing and an empty text as a pair of quotes; both
+    come back as they were.
+    """
     return (
         spark.read.schema(schema)
         .options(**KEEP_SPACES)
         .option("header", "true")
+        .option("nullValue", "\\N")
         .option("timestampNTZFormat", TRIP_TIME_FORMAT)
         .csv(path)
     )

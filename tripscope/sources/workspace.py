@@ -34,6 +34,23 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/tripscope/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; other storage errors are raised."""
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run made itself."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of a stored table ``table`` inside the folder ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripscope.operators.enrichment import enrich_ride_trips
 from tripscope.plans.rides import ENRICHED_CTE_SQL as _ENRICHED_CTE
 from tripscope.schemas import ENRICHED_RIDE_SCHEMA, REQUIRED_RIDE_COLUMNS, RIDE_COLUMNS, RIDE_SCHEMA
-from tripscope.sources.rides import check_columns
+from tripscope.sources.rides import check_ride_files
 from tripscope.sources.workspace import new_run_dir, table_path
 from tripscope.streaming.common import (
     batch_folder,
@@ -36,7 +36,7 @@ def read_ride_stream(spark: SparkSession, source: str, max_files_per_trigger: in
 
     The files present at start are checked for the required columns first.
     """
-    check_columns(spark.read.parquet(watch_path(source)).columns, REQUIRED_RIDE_COLUMNS, source)
+    check_ride_files(spark, watch_path(source), REQUIRED_RIDE_COLUMNS)
     reader = spark.readStream.schema(RIDE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
