@@ -65,6 +65,8 @@ def test_monthly_counts_stream_survives_restart(spark, sf001, scratch):
     for p in parts:
         os.link(p, os.path.join(landing, os.path.basename(p)))
         run_to_end(bike_streams.start_bike_monthly_counts(spark, landing, out, max_files_per_trigger=1))
+    _forget_last_commit(os.path.join(out, "_checkpoint"))
+    run_to_end(bike_streams.start_bike_monthly_counts(spark, landing, out, max_files_per_trigger=1))
     got = _rows(bike_streams.stored_monthly_counts(spark, out))
     want = _rows(bike.volume_trend_monthly(spark, sf001).select("year", "month", "trips"))
     assert sorted(got) == sorted(want)
@@ -97,7 +99,9 @@ def test_dedupe_stream_drops_late_copies(spark, sf001, scratch):
     os.link(parts[1], os.path.join(current, "b.parquet"))
     # The first delivery arrives again, late, under another name.
     os.link(parts[0], os.path.join(current, "c.parquet"))
+    _forget_last_commit(os.path.join(out, "_checkpoint"))
     run_to_end(ride_streams.start_dedupe_ride_trips(spark, [legacy, current], out, max_files_per_trigger=1))
+    assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
     assert_same_rows(_rows(ride_streams.stored_distinct_rides(spark, out)), _rows(rides.dedupe_ride_trips(spark, sf001)))
 
 
@@ -178,3 +182,12 @@ def test_timer_triggered_stream_drains_and_stops(spark, sf001, scratch):
     got = sorted(_rows(bike_streams.stored_monthly_counts(spark, out)))
     want = sorted(_rows(bike.volume_trend_monthly(spark, sf001).select("year", "month", "trips")))
     assert got == want
+
+
+def test_counting_stream_keeps_two_batches_of_a_run(spark, sf001, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _split_table(os.path.join(sf001, "bike_lines.parquet"), landing, 5)
+    run_to_end(bike_streams.start_bike_monthly_counts(spark, landing, out, max_files_per_trigger=1))
+    assert sorted(os.listdir(os.path.join(out, "counts"))) == ["batch_id=3", "batch_id=4"]
+    got = sorted(_rows(bike_streams.stored_monthly_counts(spark, out)))
+    assert got == sorted(_rows(bike.volume_trend_monthly(spark, sf001).select("year", "month", "trips")))

@@ -9,9 +9,10 @@ from that staged copy, so no archive is opened twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripscope.operators import cleaning
-from tripscope.schemas import CLEAN_TRIP_COLUMNS
+from tripscope.schemas import CLEAN_TRIP_COLUMNS, KEPT
 from tripscope.sources.archives import archive_lines, unpack_archives, unreadable_archives
 from tripscope.sources.sinks import write_clean_trips
 from tripscope.sources.workspace import new_run_dir, table_path
@@ -54,17 +55,27 @@ def clean_bike_archives(spark: SparkSession, data_dir: str, out_dir: str | None
     """Clean trips straight from the archives, checked exactly like export lines.
 
     Stores the trips as headerless sorted CSV under ``trips``; quarantines
-    unreadable archives under ``unreadable`` and rejected lines with their
-    reason under ``rejects``.  Returns the clean trips.
+    unreadable archives under ``unreadable``.  Every line is judged once and
+    staged under ``classified``, partitioned by outcome: the folders other
+    than ``outcome=kept`` hold the rejected lines with their reason.
+    Returns the clean trips.
     """
     out = _run_dir(spark, "clean_bike_archives", out_dir)
     unpacked = staged_unpack(spark, data_dir, out)
     unreadable_archives(unpacked).write.parquet(f"{out}/unreadable")
-    classified = cleaning.classify_bike_lines(archive_lines(unpacked))
-    cleaning.rejected_lines(classified, LINE_KEYS).write.parquet(f"{out}/rejects")
-    trips = cleaning.kept_trips(classified)
+    judged = cleaning.classify_bike_lines(archive_lines(unpacked)).select(
+        *LINE_KEYS[:-1],
+        F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"),
+        "reject_reason",
+        "outcome",
+        *CLEAN_TRIP_COLUMNS,
+    )
+    judged.write.partitionBy("outcome").parquet(f"{out}/classified")
+    # The declared schema also reads the folder that no lines at all leave.
+    stored = spark.read.schema(judged.schema).parquet(f"{out}/classified")
+    trips = stored.filter(F.col("outcome") == KEPT).select(*CLEAN_TRIP_COLUMNS)
     write_clean_trips(trips, f"{out}/trips")
-    return trips.select(*CLEAN_TRIP_COLUMNS)
+    return trips
 
 
 def bike_archive_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,12 +1,13 @@
 """Where jobs keep their outputs and intermediate tables.
 
 Jobs write into a fresh folder per run under the shared folder the cluster
-names in ``spark.checkpoint.dir``.  Nothing is written to a machine-local
-temporary folder, and no run reuses or removes another run's files.
+names in ``spark.checkpoint.dir``.  On a cluster nothing is written to a
+machine-local temporary folder, and no run reuses or removes another run's files.
 """
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -16,10 +17,17 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder named by ``spark.checkpoint.dir``."""
+    """The shared work folder named by ``spark.checkpoint.dir``.
+
+    A local session, whose tasks all run on this machine, gets a new
+    temporary folder when it names none.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise ValueError(
             f"{CHECKPOINT_DIR_KEY} is not set; name a shared folder (for example "

@@ -13,9 +13,10 @@ from tripscope.sources.archives import archive_lines, unpack_archives, unreadabl
 from tripscope.sources.workspace import new_run_dir, table_path
 from tripscope.streaming.common import (
     batch_folder,
-    latest_per_key,
     read_batches,
     run_to_end,
+    start_counts,
+    stored_counts,
     watch_path,
     with_trigger,
 )
@@ -92,29 +93,19 @@ def start_bike_monthly_counts(
 ) -> StreamingQuery:
     """Running clean-trip counts per start (year, month), updated as lines arrive.
 
-    The counts live in the stream's state (one entry per month, so the
-    state is bounded by the calendar); each batch stores the months it
-    changed, and readers take each month's latest value.
+    The counts live in the stream's state: one entry per month, so the
+    calendar bounds both the state and what each batch stores.
     """
     trips = kept_trips(classify_bike_lines(read_line_stream(spark, source, max_files_per_trigger)))
     counts = trips.groupBy(
         F.year("start_time").alias("year"), F.month("start_time").alias("month")
     ).agg(F.count(F.lit(1)).alias("trips"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(out, "updates", batch_id))
-
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{out}/_checkpoint")
-    )
-    return with_trigger(writer, available_now, processing_time).start()
+    return start_counts(spark, counts, out, available_now, processing_time)
 
 
 def stored_monthly_counts(spark: SparkSession, out: str) -> DataFrame:
     """The latest count of every month a counting stream has seen."""
-    return latest_per_key(read_batches(spark, out, "updates", MONTH_COUNT_SCHEMA), ["year", "month"], "trips")
+    return stored_counts(spark, out, MONTH_COUNT_SCHEMA)
 
 
 ARCHIVE_ROW_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.utils import AnalysisException
+
+from tripscope.sources.workspace import path_exists, remove_own_folder
 
 
 def watch_path(path: str) -> str:
@@ -43,12 +44,41 @@ def batch_folder(out: str, name: str, batch_id: int) -> str:
 def read_batches(spark: SparkSession, out: str, name: str, schema: T.StructType) -> DataFrame:
     """All micro-batch folders of ``name`` under ``out``, with their ``batch_id``."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(f"{out.rstrip('/')}/{name}")
-    except AnalysisException:
+    folder = f"{out.rstrip('/')}/{name}"
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(folder)
+
+
+def start_counts(
+    spark: SparkSession, counts: DataFrame, out: str, available_now: bool, processing_time: str
+) -> StreamingQuery:
+    """Keep running ``counts`` up to date under ``out``.
+
+    Every batch stores all counts, so readers need its folder alone.  The
+    folder before it stays for readers that have already begun; older ones
+    of this run are removed.
+    """
+    written: list[str] = []
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = batch_folder(out, "counts", batch_id)
+        batch.coalesce(1).write.mode("overwrite").parquet(folder)
+        if folder not in written:
+            written.append(folder)
+        while len(written) > 2:
+            remove_own_folder(spark, written.pop(0))
+
+    writer = (
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+    )
+    return with_trigger(writer, available_now, processing_time).start()
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """For each key, ``value`` from the latest batch that updated it."""
-    return updates.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+def stored_counts(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The counts of the newest batch that a counting stream has stored."""
+    batches = read_batches(spark, out, "counts", schema)
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    return batches.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")

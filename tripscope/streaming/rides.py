@@ -14,9 +14,10 @@ from tripscope.sources.rides import check_ride_files
 from tripscope.sources.workspace import new_run_dir, table_path
 from tripscope.streaming.common import (
     batch_folder,
-    latest_per_key,
     read_batches,
     run_to_end,
+    start_counts,
+    stored_counts,
     watch_path,
     with_trigger,
 )
@@ -29,6 +30,7 @@ HOURLY_COUNT_SCHEMA = T.StructType(
         T.StructField("trips", T.LongType()),
     ]
 )
+STORED_RIDE_SCHEMA = T.StructType(RIDE_SCHEMA.fields + [T.StructField("pickup_month", T.StringType())])
 
 
 def read_ride_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -96,9 +98,8 @@ def start_ride_hourly_counts(
 ) -> StreamingQuery:
     """Running ride counts per (pickup hour, company), however late a ride arrives.
 
-    No watermark drops late rows: the state holds one count per hour and
-    company, which the calendar bounds.  Each batch stores the counts it
-    changed; readers take each key's latest value.
+    No watermark drops late rows: there is one count per hour and company,
+    so the calendar bounds both the state and what each batch stores.
     """
     rides = enrich_ride_trips(read_ride_streams(spark, sources, max_files_per_trigger))
     counts = (
@@ -106,22 +107,12 @@ def start_ride_hourly_counts(
         .groupBy(hour_start().alias("window_start"), "company")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(out, "updates", batch_id))
-
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{out}/_checkpoint")
-    )
-    return with_trigger(writer, available_now, processing_time).start()
+    return start_counts(spark, counts, out, available_now, processing_time)
 
 
 def stored_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
     """The latest count of every (hour, company) a counting stream has seen."""
-    updates = read_batches(spark, out, "updates", HOURLY_COUNT_SCHEMA)
-    return latest_per_key(updates, ["window_start", "company"], "trips")
+    return stored_counts(spark, out, HOURLY_COUNT_SCHEMA)
 
 
 def start_dedupe_ride_trips(
@@ -134,22 +125,35 @@ def start_dedupe_ride_trips(
 ) -> StreamingQuery:
     """Append each distinct ride record once, whenever its copies arrive.
 
-    The stream's state remembers every record seen (NULL equal to NULL);
-    with many records, a RocksDB state store keeps that state on disk.
+    The stream keeps no state.  The store is partitioned by pickup month,
+    and a batch's records are compared (NULL equal to NULL) with those that
+    earlier batches stored for the batch's own months.  A replayed batch
+    leaves its own folder out of the comparison and overwrites it.
     """
-    rides = read_ride_streams(spark, sources, max_files_per_trigger).select(*RIDE_COLUMNS)
-    firsts = rides.dropDuplicates(RIDE_COLUMNS)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        month = F.coalesce(F.date_format("pickup_datetime", "yyyy-MM"), F.lit("none"))
+        arrived = batch.withColumn("pickup_month", month)
+        months = [r["pickup_month"] for r in arrived.select("pickup_month").distinct().collect()]
+        stored = read_batches(batch.sparkSession, out, "rides", STORED_RIDE_SCHEMA)
+        earlier = stored.filter((F.col("batch_id") < batch_id) & F.col("pickup_month").isin(months))
+        new = arrived.subtract(earlier.select(*arrived.columns))
+        new.hint("rebalance", "pickup_month").write.mode("overwrite").partitionBy("pickup_month").parquet(
+            batch_folder(out, "rides", batch_id)
+        )
+
     writer = (
-        firsts.writeStream.format("parquet")
+        read_ride_streams(spark, sources, max_files_per_trigger)
+        .select(*RIDE_COLUMNS)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", f"{out}/_checkpoint")
-        .option("path", f"{out}/rides")
     )
     return with_trigger(writer, available_now, processing_time).start()
 
 
 def stored_distinct_rides(spark: SparkSession, out: str) -> DataFrame:
-    """The distinct ride records a dedupe stream has committed."""
-    return spark.read.schema(RIDE_SCHEMA).parquet(f"{out}/rides").select(*RIDE_COLUMNS)
+    """The distinct ride records a dedupe stream has stored."""
+    return read_batches(spark, out, "rides", STORED_RIDE_SCHEMA).select(*RIDE_COLUMNS)
 
 
 # ------------------------------------------------------------------ jobs
