@@ -116,6 +116,14 @@ def test_near_duplicates(spark):
     assert [found[last + k]["component_id"] - last for k in range(4)] == [0, 1, 2, 2]
 
 
+def test_copies_that_repeat_a_passage_are_near_duplicates(spark):
+    # Made-up words; the second text repeats a passage of the first.
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join(words + words[:12] * 3)), (3, " ".join(f"v{i}" for i in range(60)))]
+    found = near_texts.near_duplicate_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_components(spark):
     chain = [(k, k + 1) for k in range(0, 40)] + [(100, 99), (7, 7), (None, 3), (98, 100)]
     found = {tuple(r) for r in components.connected_components(spark, spark.createDataFrame(chain, "x long, y long")).collect()}

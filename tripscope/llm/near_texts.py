@@ -23,7 +23,9 @@ from tripscope.llm.encoding import text_groups
 from tripscope.sources.workspace import new_run_dir
 
 SHINGLE = 5
-BANDS, BAND_ROWS = 20, 5
+BANDS, BAND_ROWS = 25, 4
+#: Distances between the two bands that texts must share in the second comparison.
+PAIR_STEPS = (1, 4, 11)
 WORDS_KEPT = 500_000
 #: Ids up to this number may be broadcast to pick the texts to compare.
 BROADCAST_IDS = 2_000_000
@@ -98,7 +100,11 @@ def signatures(text: np.ndarray, shingles: np.ndarray, weights: np.ndarray, text
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Exact probability Jaccard similarity of two texts' (shingles, weights)."""
+    """Exact Jaccard similarity of two texts' (shingles, weights): the probability or the plain one, whichever is larger.
+
+    They differ only where texts repeat shingles: a passage repeated more
+    often in one of two copies lowers the probability similarity alone.
+    """
     common, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
     if not len(common):
         return 0.0
@@ -106,7 +112,8 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     pairs, n = np.unique(np.stack([a[1][i], b[1][j]], 1), axis=0, return_counts=True)
     x, y = pairs[:, 0].astype(float), pairs[:, 1].astype(float)
     total = (np.maximum(x / x[:, None], y / y[:, None]) * n).sum(axis=1) + only_a / x + only_b / y
-    return float((n / total).sum())
+    plain = len(common) / (len(a[0]) + len(b[0]) - len(common))
+    return max(plain, float((n / total).sum()))
 
 
 def near_duplicate_texts(
@@ -120,9 +127,10 @@ def near_duplicate_texts(
     Texts with the same words form one class, of which only the smallest id
     goes on.  Signatures are cut into bands; texts that share a band are
     candidates.  A shared band links its members to its smallest and its
-    largest id, never all pairs, so a band costs as much as its members; the
-    twenty bands share different members and so have different ends.  Every
-    candidate pair is verified on the whole texts before it counts.
+    largest id, never all pairs, so a band costs as much as its members.
+    Where a band's members are in different groups afterwards, those that
+    share a second band too are compared with two of them chosen by hash.
+    Every candidate pair is verified on the whole texts before it counts.
 
     A NULL text, or one without words, is like no other and is kept.  Rows
     without an id are kept, each in no group; a repeated id counts once per
@@ -161,14 +169,15 @@ def near_duplicate_texts(
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    shared = classes.select("first", F.explode("bands").alias("band"))
-    ends = shared.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high")).filter("low < high")
-    joined = shared.join(ends, "band").select("first", F.explode(F.array("low", "high")).alias("end")).filter("first != end")
-    pairs = joined.select(F.least("first", "end").alias("a"), F.greatest("first", "end").alias("b")).distinct()
-    pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    pairs_of_bands = [F.xxhash64(F.col("bands")[i], F.col("bands")[(i + step) % BANDS]) for i in range(BANDS) for step in PAIR_STEPS]
+    finer = [F.array(*pairs_of_bands[i : i + len(PAIR_STEPS)]) for i in range(0, len(pairs_of_bands), len(PAIR_STEPS))]
+    placed = classes.select("first", F.explode(F.arrays_zip(F.col("bands").alias("band"), F.array(*finer).alias("finer"))).alias("at"))
+    placed = placed.select("first", "at.band", "at.finer")
+    ends = placed.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high")).filter("low < high")
+    placed.join(ends, "band").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = shared.select(F.col("first").alias("doc_id")).distinct()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     source.join(wanted, "doc_id").write.parquet(f"{folder}/texts")
@@ -188,10 +197,28 @@ def near_duplicate_texts(
 
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("first"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("second"))
-    links = pairs.join(first, "a").join(second, "b").select("a", "b", "first", "second").mapInPandas(verify, "a long, b long")
-    groups = connected_components(spark, links)
+
+    def groups_with(candidates: DataFrame, turn: int) -> DataFrame:
+        """Groups by all links so far and those among candidate pairs (first, end)."""
+        pairs = candidates.select(F.least("first", "end").alias("a"), F.greatest("first", "end").alias("b")).distinct()
+        links = pairs.join(first, "a").join(second, "b").select("a", "b", "first", "second").mapInPandas(verify, "a long, b long")
+        links.write.parquet(f"{folder}/links/turn={turn}")
+        found = connected_components(spark, spark.read.schema("a long, b long").parquet(f"{folder}/links"))
+        return found.withColumnRenamed("node", "first")
+
+    groups = groups_with(shared.select("first", F.explode(F.array("low", "high")).alias("end")).filter("first != end"), 0)
+
+    grouped = shared.join(groups, "first", "left").withColumn("component", F.coalesce("component", "first"))
+    ends = [F.min("component").alias("least"), F.max("component").alias("most")]
+    split = grouped.groupBy("band").agg(*ends).filter("least < most").select("band")
+    again = grouped.join(split, "band").select("first", "component", F.explode("finer").alias("finer")).distinct()
+    member, by = F.struct("first", "component"), F.xxhash64("first", "finer")
+    chosen = again.groupBy("finer").agg(F.array(F.min_by(member, by), F.max_by(member, by)).alias("chosen"), *ends)
+    apart = again.join(chosen.filter("least < most"), "finer").select("first", "component", F.explode("chosen").alias("chosen"))
+    groups = groups_with(apart.filter("component != chosen.component").select("first", F.col("chosen.first").alias("end")), 1)
+
     members = usable.join(classes, ["words", "bands"]).select("doc_id", "first")
-    members = members.join(groups.withColumnRenamed("node", "first"), "first", "left")
+    members = members.join(groups, "first", "left")
     members = members.select("doc_id", F.coalesce("component", "first").alias("component_id"))
     alone = sketches.filter("doc_id IS NULL OR words IS NULL").select("doc_id", F.col("doc_id").alias("component_id"))
     return members.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
