@@ -124,6 +124,33 @@ def test_copies_that_repeat_a_passage_are_near_duplicates(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3}
 
 
+def test_near_duplicates_among_texts_of_one_template(spark):
+    # Made-up words: 600 texts share a template and are 0.74 alike; every tenth has a copy that is 0.8 alike or more.
+    rng = random.Random(8)
+    template = [f"t{k}" for k in range(255)]
+    rows, truth = [], {}
+    for k in range(600):
+        own = [f"o{k}x{i}" for i in range(45)]
+        rows.append((2 * k, " ".join(template + own)))
+        if k % 10 == 0:
+            changed = own[: rng.randint(13, 20)] + [f"c{k}x{i}" for i in range(45)]
+            rows.append((2 * k + 1, " ".join(template + changed[:45])))
+            truth[2 * k + 1] = 2 * k
+    found = near_texts.near_duplicate_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {k: truth.get(k, k) for k, _ in rows}
+
+
+def test_full_comparison_finds_the_pairs_of_single_ones():
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices("abc", k=rng.randint(3, 40))) for _ in range(150)]
+    texts += [text + " " + text[: rng.randint(0, 40)] for text in texts]
+    sets, every = near_texts.text_sets(texts, near_texts.WordHashes()), np.arange(300)
+    a, b = near_texts.link_components(sets, every, every[:200], every[100:], 0.6)
+    found = components.lowest_reachable(every, a, b)
+    pairs = [(x, y) for x in range(200) for y in range(100, 300) if near_texts.similarity(sets[x], sets[y]) >= 0.6]
+    assert (found == components.lowest_reachable(every, *np.array(pairs).T)).all() and 0 < len(a) < 300
+
+
 def test_components(spark):
     chain = [(k, k + 1) for k in range(0, 40)] + [(100, 99), (7, 7), (None, 3), (98, 100)]
     found = {tuple(r) for r in components.connected_components(spark, spark.createDataFrame(chain, "x long, y long")).collect()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,3 +63,15 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
         now = _small_star(_large_star(now))
         step += 1
+
+
+def lowest_reachable(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Spread the smallest label along links between positions ``a`` and ``b``."""
+    while True:
+        low = np.minimum(labels[a], labels[b])
+        new = labels.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        if (new == labels).all():
+            return labels
+        labels = new

@@ -18,14 +18,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.components import connected_components
+from tripscope.llm.components import connected_components, lowest_reachable
 from tripscope.llm.encoding import text_groups
 from tripscope.sources.workspace import new_run_dir
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 25, 4
-#: Distances between the two bands that texts must share in the second comparison.
-PAIR_STEPS = (1, 4, 11)
+#: Texts of one band on each side of a full comparison, and shingles compared at once.
+BLOCK = 2048
+COLUMNS = 2048
 WORDS_KEPT = 500_000
 #: Ids up to this number may be broadcast to pick the texts to compare.
 BROADCAST_IDS = 2_000_000
@@ -116,6 +117,75 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return max(plain, float((n / total).sum()))
 
 
+def text_sets(texts: list[str], known: WordHashes) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The (shingles, weights) of every text."""
+    text, shingles, weights, _ = weighted_shingles(texts, known)
+    at = np.searchsorted(text, np.arange(len(texts) + 1))
+    return [(shingles[b:e], weights[b:e]) for b, e in zip(at[:-1], at[1:])]
+
+
+def products(text: np.ndarray, shingles: np.ndarray, weights: np.ndarray, texts: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For all pairs of ``left`` and ``right`` texts, the left text's weight of the shingles they share."""
+    _, column, seen = np.unique(shingles, return_inverse=True, return_counts=True)
+    shared = seen[column] > 1
+    column = (np.cumsum(seen > 1) - 1)[column[shared]]
+    order = np.argsort(column)
+    text, weights, column = text[shared][order], weights[shared][order], column[order]
+    out = np.zeros((len(left), len(right)))
+    for begin in range(0, int((seen > 1).sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [begin, begin + COLUMNS]))
+        has = np.zeros((texts, column[part][-1] - begin + 1), np.float32)
+        has[text[part], column[part] - begin] = 1
+        other = has[right].T
+        has[text[part], column[part] - begin] = weights[part]
+        out += has[left] @ other
+    return out
+
+
+def compare_all(
+    sets: list[tuple[np.ndarray, np.ndarray]], left: np.ndarray, right: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For all pairs of ``left`` and ``right`` texts: whether their plain Jaccard similarity reaches ``threshold``, and whether the probability one can.
+
+    Products of text-by-shingle matrices count the common shingles exactly.
+    The probability similarity is at most the sum of the common shingles'
+    larger weights over that of all shingles' larger weights.  Larger weights
+    are both weights less the smaller one, which is the number of common
+    repeats when a shingle's first, second and later ones are told apart.
+    """
+    sizes = np.array([len(own) for own, _ in sets])
+    text, weights = np.repeat(np.arange(len(sets)), sizes), np.concatenate([own for _, own in sets])
+    shingles, totals = np.concatenate([own for own, _ in sets]), np.bincount(text, weights, len(sets))
+    common = products(text, shingles, np.ones(len(text)), len(sets), left, right)
+    plain = common / (sizes[left][:, None] + sizes[right] - common) >= threshold
+    again = weights > 1
+    if not again.any():
+        return plain, plain
+    extra = weights[again] - 1
+    turn = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra)
+    repeats = np.repeat(shingles[again], extra) ^ mix(turn.astype(np.uint64))
+    smaller = common + products(np.repeat(text[again], extra), repeats, np.ones(len(turn)), len(sets), left, right)
+    both = products(text, shingles, weights, len(sets), left, right) + products(text, shingles, weights, len(sets), right, left).T
+    return plain, (both - smaller) / (totals[left][:, None] + totals[right] - smaller) >= threshold - 1e-9
+
+
+def link_components(
+    sets: list[tuple[np.ndarray, np.ndarray]], components: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the components of all similar ``left`` and ``right`` texts, at most one for each component."""
+    plain, possible = compare_all(sets, left, right, threshold)
+    kinds, of = np.unique(components, return_inverse=True)
+    apart = of[left][:, None] != of[right]
+    a, b = np.nonzero(plain & apart)
+    labels = lowest_reachable(np.arange(len(kinds)), of[left][a], of[right][b])
+    for a, b in zip(*np.nonzero(possible & ~plain & apart)):
+        low, high = sorted((labels[of[left[a]]], labels[of[right[b]]]))
+        if low != high and similarity(sets[left[a]], sets[right[b]]) >= threshold:
+            labels[labels == high] = low
+    moved = np.flatnonzero(labels != np.arange(len(kinds)))
+    return kinds[labels[moved]], kinds[moved]
+
+
 def near_duplicate_texts(
     spark: SparkSession, documents: DataFrame, id_column: str, text_column: str, threshold: float = 0.8
 ) -> DataFrame:
@@ -126,11 +196,11 @@ def near_duplicate_texts(
 
     Texts with the same words form one class, of which only the smallest id
     goes on.  Signatures are cut into bands; texts that share a band are
-    candidates.  A shared band links its members to its smallest and its
-    largest id, never all pairs, so a band costs as much as its members.
-    Where a band's members are in different groups afterwards, those that
-    share a second band too are compared with two of them chosen by hash.
-    Every candidate pair is verified on the whole texts before it counts.
+    candidates.  First each is compared with the smallest and the largest id
+    of its band, which joins most groups.  Where a band's members are in
+    different groups afterwards, all its pairs are compared, except those
+    within its largest group; a large band is cut into blocks, and each pair
+    of blocks is compared on its own.  All comparisons use the whole texts.
 
     A NULL text, or one without words, is like no other and is kept.  Rows
     without an id are kept, each in no group; a repeated id counts once per
@@ -169,10 +239,7 @@ def near_duplicate_texts(
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    pairs_of_bands = [F.xxhash64(F.col("bands")[i], F.col("bands")[(i + step) % BANDS]) for i in range(BANDS) for step in PAIR_STEPS]
-    finer = [F.array(*pairs_of_bands[i : i + len(PAIR_STEPS)]) for i in range(0, len(pairs_of_bands), len(PAIR_STEPS))]
-    placed = classes.select("first", F.explode(F.arrays_zip(F.col("bands").alias("band"), F.array(*finer).alias("finer"))).alias("at"))
-    placed = placed.select("first", "at.band", "at.finer")
+    placed = classes.select("first", F.explode("bands").alias("band"))
     ends = placed.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high")).filter("low < high")
     placed.join(ends, "band").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
@@ -188,34 +255,60 @@ def near_duplicate_texts(
         for frame in frames:
             for part in text_groups((frame["first"] + frame["second"]).tolist()):
                 own = frame.iloc[part]
-                both = pd.concat([own["first"], own["second"]]).tolist()
-                text, shingles, weights, _ = weighted_shingles(both, known)
-                at = np.searchsorted(text, np.arange(len(both) + 1))
-                sets = [(shingles[b:e], weights[b:e]) for b, e in zip(at[:-1], at[1:])]
+                sets = text_sets(pd.concat([own["first"], own["second"]]).tolist(), known)
                 alike = np.array([similarity(sets[k], sets[k + len(own)]) for k in range(len(own))])
                 yield own.loc[alike >= threshold, ["a", "b"]]
 
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("first"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("second"))
 
-    def groups_with(candidates: DataFrame, turn: int) -> DataFrame:
-        """Groups by all links so far and those among candidate pairs (first, end)."""
-        pairs = candidates.select(F.least("first", "end").alias("a"), F.greatest("first", "end").alias("b")).distinct()
-        links = pairs.join(first, "a").join(second, "b").select("a", "b", "first", "second").mapInPandas(verify, "a long, b long")
-        links.write.parquet(f"{folder}/links/turn={turn}")
-        found = connected_components(spark, spark.read.schema("a long, b long").parquet(f"{folder}/links"))
-        return found.withColumnRenamed("node", "first")
-
-    groups = groups_with(shared.select("first", F.explode(F.array("low", "high")).alias("end")).filter("first != end"), 0)
-
-    grouped = shared.join(groups, "first", "left").withColumn("component", F.coalesce("component", "first"))
-    ends = [F.min("component").alias("least"), F.max("component").alias("most")]
-    split = grouped.groupBy("band").agg(*ends).filter("least < most").select("band")
-    again = grouped.join(split, "band").select("first", "component", F.explode("finer").alias("finer")).distinct()
-    member, by = F.struct("first", "component"), F.xxhash64("first", "finer")
-    chosen = again.groupBy("finer").agg(F.array(F.min_by(member, by), F.max_by(member, by)).alias("chosen"), *ends)
-    apart = again.join(chosen.filter("least < most"), "finer").select("first", "component", F.explode("chosen").alias("chosen"))
-    groups = groups_with(apart.filter("component != chosen.component").select("first", F.col("chosen.first").alias("end")), 1)
+    ends = shared.select("first", F.explode(F.array("low", "high")).alias("end")).filter("first != end")
+    pairs = ends.select(F.least("first", "end").alias("a"), F.greatest("first", "end").alias("b")).distinct()
+    links = pairs.join(first, "a").join(second, "b").select("a", "b", "first", "second").mapInPandas(verify, "a long, b long")
+    links.write.parquet(f"{folder}/links/turn=0")
+    links = spark.read.schema("a long, b long").parquet(f"{folder}/links/turn=0")
+    groups = connected_components(spark, links).withColumnRenamed("node", "first")
+
+    # Bands of up to three texts are fully compared by now.
+    grouped = shared.join(groups, "first", "left").select("band", "first", F.coalesce("component", "first").alias("component"))
+    parts = grouped.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band")
+    split = parts.agg(F.max_by("component", "n").alias("main"), F.max("n").alias("inside"), F.sum("n").alias("n")).filter("n > inside AND n > 3")
+    grouped.join(split, "band").write.parquet(f"{folder}/split")
+    split = spark.read.parquet(f"{folder}/split")
+    lots = split.count() // BLOCK + 1
+
+    # Blocks of the largest group come last and are not compared with each other.
+    whole, main = F.col("n") <= BLOCK, F.col("component") == F.col("main")
+    others, mains = F.ceil((F.col("n") - F.col("inside")) / BLOCK), F.ceil(F.col("inside") / BLOCK)
+    block = F.when(whole, 0).when(main, others + F.pmod(F.xxhash64("first"), mains)).otherwise(F.pmod(F.xxhash64("first"), others))
+    partners = F.when(whole, 1).when(main, others).otherwise(others + mains)
+    blocks = split.select(
+        "band",
+        "first",
+        "component",
+        F.when(whole, F.pmod("band", F.lit(lots))).otherwise(F.col("band")).alias("lot"),
+        block.alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), partners.cast("long") - 1)).alias("partner"),
+    )
+    blocks = blocks.withColumns({"i": F.least("block", "partner"), "j": F.greatest("block", "partner")}).drop("partner")
+
+    def link_blocks(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        own = frame.drop_duplicates("first")
+        texts, known = own["text"].tolist(), WordHashes()
+        sets = [one for part in text_groups(texts) for one in text_sets(texts[part], known)]
+        place = pd.Series(np.arange(len(own)), own["first"].to_numpy())
+        found = []
+        for _, band in frame.groupby("band"):
+            members, block = place[band["first"]].to_numpy(), band["block"].to_numpy()
+            left, right = np.flatnonzero(block == key[1]), np.flatnonzero(block == key[2])
+            if len(left) and len(right):
+                found.append(link_components([sets[k] for k in members], band["component"].to_numpy(), left, right, threshold))
+        a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+        return pd.DataFrame({"a": a, "b": b})
+
+    texts = texts.withColumnRenamed("doc_id", "first")
+    blocks.join(texts, "first").groupBy("lot", "i", "j").applyInPandas(link_blocks, "a long, b long").write.parquet(f"{folder}/links/turn=1")
+    groups = connected_components(spark, spark.read.schema("a long, b long").parquet(f"{folder}/links")).withColumnRenamed("node", "first")
 
     members = usable.join(classes, ["words", "bands"]).select("doc_id", "first")
     members = members.join(groups, "first", "left")
