@@ -185,6 +185,16 @@ def test_personal_data_patterns():
     assert personal_data.base_spans("1" * 200_000 + "@" * 1000) == []
 
 
+def test_a_known_value_is_found_in_all_its_repeats(spark):
+    # The key is made up.
+    text = "api_key=Zx81kq27Lm" + " and then Zx81kq27Lm" * 30
+    same = np.array([np.zeros((6, 6)), 5 * np.eye(6)])
+    model = np.zeros((personal_data.BUCKETS + 1, 6)), same
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), "text", model)
+    masked = found.select(personal_data.mask_personal_data(F.col("text"), F.col("personal_data"))).first()[0]
+    assert masked == "api_key=[SECRET]" + " and then [SECRET]" * 30
+
+
 def test_personal_data_in_documents(spark, documents):
     rows = [(k, f"write to ann{k}@mail.example or +1 (705) 555-19{k:02d} now", 1, None, "x", "y") for k in range(80)]
     table = documents.union(spark.createDataFrame([(1000 + r[0], *r[1:]) for r in rows], KIND))

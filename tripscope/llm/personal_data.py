@@ -33,11 +33,14 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARKED = re.compile(r"[0-9@]")
 SPACE = re.compile(r"\s")
 CREDENTIAL = re.compile(r"(?i)(?:(?:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{8,}|\bA[KS]IA[A-Z0-9]{16}\b)")
+VALUE_SIGN = re.compile("[=:]")
 EDGES = ".,;:!?\"'()[]{}<>"
 
 BUCKETS = 4096
 SLOTS = 10
 ROUNDS = 8
+#: Score of a pattern's label, more than any number of linked tokens can outweigh.
+CERTAIN = 1e6
 
 Span = tuple[str, int, int]
 
@@ -119,8 +122,20 @@ def token_features(text: str, begin: int, end: int) -> list[int]:
     return [_bucket(k, value) for k, value in enumerate(values)]
 
 
+def token_values(token: str) -> set[str]:
+    """Letters and digits of a token, and of the value behind its first and its last ``=`` or ``:``."""
+    bare = token.lower().strip(EDGES + "=")
+    parts = VALUE_SIGN.split(bare)
+    values = ("".join(filter(str.isalnum, part)) for part in (bare, bare[len(parts[0]) :], parts[-1]))
+    return {value for value in values if len(value) >= 5}
+
+
 def describe(text: str, base: list[Span]) -> tuple[list[tuple[int, int]], list[int], list[list[int]], list[tuple[int, int, int]]]:
-    """Tokens, their pattern labels, features and links (kind 0: neighbours, 1: alike)."""
+    """Tokens, their pattern labels, features and links (kind 0: neighbours, 1: alike).
+
+    All tokens with a common value are linked to one of them, the first that
+    a pattern labels if there is any, so what is known of one reaches all.
+    """
     tokens = marked_tokens(text)
     spans = base + [("secret", *m.span()) for m in CREDENTIAL.finditer(text)] if tokens else []
     labels = [0] * len(tokens)
@@ -129,18 +144,29 @@ def describe(text: str, base: list[Span]) -> tuple[list[tuple[int, int]], list[i
             if tokens[k][0] >= end:
                 break
             labels[k] = LABELS.index(kind)
-    links, last = [], {}
+    links, places = [], {}
     for k, (begin, end) in enumerate(tokens):
         if k and begin - tokens[k - 1][1] == 1:
             links.append((k - 1, k, 0))
-        alike = "".join(filter(str.isalnum, text[begin:end].lower()))
-        if len(alike) >= 5:
-            if alike in last:
-                links.append((last[alike], k, 1))
-            last[alike] = k
+        for value in token_values(text[begin:end]):
+            places.setdefault(value, []).append(k)
+    alike = set()
+    for own in places.values():
+        hub = next((k for k in own if labels[k]), own[0])
+        alike.update((hub, k, 1) for k in own if k != hub)
+    links += sorted(alike)
     return tokens, labels, [token_features(text, *token) for token in tokens], links
 
 
+def spread_labels(labels: list[int], links: list[tuple[int, int, int]]) -> list[int]:
+    """Labels in which unlabelled repeats of a labelled value have its label too."""
+    out = list(labels)
+    for hub, k, kind in links:
+        if kind == 1 and not out[k]:
+            out[k] = labels[hub]
+    return out
+
+
 def infer(scores: np.ndarray, links: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Label chances of every token by loopy message passing.
 
@@ -210,7 +236,7 @@ def fit_personal_data(documents: DataFrame, text_column: str, most_documents: in
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = [describe(text, base_spans(text))[1:] for text in frame["text"]]
-            yield pd.DataFrame({"labels": [r[0] for r in rows], "features": [sum(r[1], []) for r in rows], "links": [[x for link in r[2] for x in link] for r in rows]})
+            yield pd.DataFrame({"labels": [spread_labels(r[0], r[2]) for r in rows], "features": [sum(r[1], []) for r in rows], "links": [[x for link in r[2] for x in link] for r in rows]})
 
     def train(frame: pd.DataFrame) -> pd.DataFrame:
         labels = np.concatenate([np.array(own, int) for own in frame["labels"]])
@@ -267,7 +293,7 @@ def find_personal_data(documents: DataFrame, text_column: str, model: tuple[np.n
                 found.append((text, base, tokens))
                 if tokens:
                     score = weights[np.array(features)].sum(axis=1)
-                    score[np.arange(len(known)), known] += np.where(np.array(known) > 0, 20.0, 0.0)
+                    score[np.arange(len(known)), known] += np.where(np.array(known) > 0, CERTAIN, 0.0)
                     scores.append(score)
                     parts.append(at)
                     links += [(a + at, b + at, kind) for a, b, kind in own]
