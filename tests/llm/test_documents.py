@@ -120,8 +120,12 @@ def test_copies_that_repeat_a_passage_are_near_duplicates(spark):
     # Made-up words; the second text repeats a passage of the first.
     words = [f"w{i}" for i in range(60)]
     rows = [(1, " ".join(words)), (2, " ".join(words + words[:12] * 3)), (3, " ".join(f"v{i}" for i in range(60)))]
+    # Long texts and copies with one line a hundred times.
+    for k in range(10, 30, 2):
+        long = [f"u{k}x{i}" for i in range(300)]
+        rows += [(k, " ".join(long)), (k + 1, " ".join(long + long[-10:] * 100))]
     found = near_texts.near_duplicate_texts(spark, spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
-    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3} | {k: k - k % 2 for k in range(10, 30)}
 
 
 def test_near_duplicates_among_texts_of_one_template(spark):

@@ -6,7 +6,8 @@ random places of the signature; a place keeps its first arrival.  A process
 ends as soon as its next arrival is later than all places' first ones.  Two
 signatures agree in a place with a chance equal to the texts' probability
 Jaccard similarity, which for texts without repeated shingles is the plain
-Jaccard similarity.
+Jaccard similarity.  Texts with repeated shingles get a second signature in
+which every shingle weighs 1, so that texts alike by either measure meet.
 """
 
 from __future__ import annotations
@@ -100,6 +101,15 @@ def signatures(text: np.ndarray, shingles: np.ndarray, weights: np.ndarray, text
     return winner.reshape(texts, size)
 
 
+def signature_bands(text: np.ndarray, shingles: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
+    """Hashes (texts x bands) of the bands of all signatures."""
+    signed = signatures(text, shingles, weights, texts, BANDS * BAND_ROWS).reshape(texts, BANDS, BAND_ROWS)
+    bands = np.zeros((texts, BANDS), np.uint64)
+    for k in range(BAND_ROWS):
+        bands = mix(bands ^ signed[:, :, k])
+    return mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Exact Jaccard similarity of two texts' (shingles, weights): the probability or the plain one, whichever is larger.
 
@@ -218,17 +228,18 @@ def near_duplicate_texts(
             for part in text_groups(texts):
                 text, shingles, weights, words = weighted_shingles(texts[part], known)
                 count = len(words)
-                signed = signatures(text, shingles, weights, count, BANDS * BAND_ROWS).reshape(count, BANDS, BAND_ROWS)
-                bands = np.zeros((count, BANDS), np.uint64)
-                for k in range(BAND_ROWS):
-                    bands = mix(bands ^ signed[:, :, k])
-                bands = mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                bands = list(signature_bands(text, shingles, weights, count))
+                repeating = np.unique(text[weights > 1])
+                again = np.isin(text, repeating)
+                plain = signature_bands(np.searchsorted(repeating, text[again]), shingles[again], np.ones(again.sum()), len(repeating))
+                for k, own in zip(repeating, plain):
+                    bands[k] = np.union1d(bands[k], own)
                 filled = np.bincount(text, minlength=count) > 0
                 yield pd.DataFrame(
                     {
                         "doc_id": ids.iloc[part].to_numpy(),
                         "words": pd.array(words.view(np.int64), "Int64").copy() if filled.all() else pd.Series(words.view(np.int64), dtype="Int64").where(filled),
-                        "bands": list(bands),
+                        "bands": bands,
                     }
                 )
 
