@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tripscope.llm import components, near_texts, packing, personal_data, pieces, sharding, token_files, toxicity
+from tripscope.llm import components, near_texts, packing, personal_data, pieces, samples, sharding, token_files, toxicity
 from tripscope.llm.encoding import tokenizer_path
 
 KIND = "doc_id long, text string, start int, ids string, words string, label string"
@@ -199,6 +199,12 @@ def test_a_known_value_is_found_in_all_its_repeats(spark):
     assert masked == "api_key=[SECRET]" + " and then [SECRET]" * 30
 
 
+def test_samples_stay_small_when_one_text_fills_many_rows(spark):
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "same").otherwise(F.col("id").cast("string")).alias("text"))
+    drawn = samples.sample_rows(rows, "doc_id", "text", 600)
+    assert 500 < drawn.count() < 700 and 130 < drawn.filter("text = 'same'").count() < 270
+
+
 def test_personal_data_in_documents(spark, documents):
     rows = [(k, f"write to ann{k}@mail.example or +1 (705) 555-19{k:02d} now", 1, None, "x", "y") for k in range(80)]
     table = documents.union(spark.createDataFrame([(1000 + r[0], *r[1:]) for r in rows], KIND))

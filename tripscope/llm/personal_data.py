@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.llm.samples import sample_rows
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 BASE = KINDS[:4]
 LABELS = ("", *KINDS)
@@ -224,14 +226,13 @@ def fit_field(features: np.ndarray, labels: np.ndarray, links: np.ndarray, steps
     return weights, pairs
 
 
-def fit_personal_data(documents: DataFrame, text_column: str, most_documents: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+def fit_personal_data(documents: DataFrame, text_column: str, most_documents: int = 20_000, id_column: str = "doc_id") -> tuple[np.ndarray, np.ndarray]:
     """Train the random field on tokens that the patterns label.
 
     At most about ``most_documents`` documents are used, drawn by a hash of
-    their text; they pass through one task as short token descriptions.
+    id and text; they pass through one task as short token descriptions.
     """
-    texts = documents.select(F.col(f"`{text_column}`").cast("string").alias("text")).filter("text RLIKE '[0-9@]'")
-    step = max(1, -(-texts.count() // most_documents))
+    texts = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").cast("string").alias("text")).filter("text RLIKE '[0-9@]'")
 
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -246,7 +247,7 @@ def fit_personal_data(documents: DataFrame, text_column: str, most_documents: in
         weights, pairs = fit_field(features, labels, np.concatenate(links))
         return pd.DataFrame({"weights": [weights.tobytes()], "pairs": [pairs.tobytes()]})
 
-    sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(step)) == 0).mapInPandas(gather, "labels array<int>, features array<int>, links array<int>")
+    sample = sample_rows(texts, "id", "text", most_documents).select("text").mapInPandas(gather, "labels array<int>, features array<int>, links array<int>")
     fitted = sample.groupBy().applyInPandas(train, "weights binary, pairs binary").collect()
     k = len(LABELS)
     if not fitted:

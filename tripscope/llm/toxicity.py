@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.llm.samples import sample_rows
 from tripscope.sources.workspace import new_run_dir
 
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -109,17 +110,16 @@ def _associated(labelled: DataFrame, most: int) -> dict[int, int]:
     return {int(feature): place for place, feature in enumerate(chosen)}
 
 
-def fit_toxicity(spark: SparkSession, labelled: DataFrame, most_documents: int = 30_000, most_features: int = 16_384) -> tuple[float, dict[int, float]]:
-    """Learn the sentence model from ``(text, toxic)`` rows; returns its bias and feature weights, strongest evidence first.
+def fit_toxicity(spark: SparkSession, labelled: DataFrame, most_documents: int = 30_000, most_features: int = 16_384, id_column: str = "doc_id") -> tuple[float, dict[int, float]]:
+    """Learn the sentence model from ``(id, text, toxic)`` rows; returns its bias and feature weights, strongest evidence first.
 
     At most about ``most_documents`` labelled rows are used, drawn by a hash
-    of their text; features come from the same rows.  Rows without a label
+    of id and text; features come from the same rows.  Rows without a label
     or text are left out.  Without toxic examples the model finds nothing.
     """
     rows = labelled.filter("text IS NOT NULL AND toxic IN (0, 1)")
-    step = max(1, -(-rows.count() // most_documents))
     path = f"{new_run_dir(spark, 'toxicity')}/labelled"
-    rows.filter(F.pmod(F.xxhash64("text"), F.lit(step)) == 0).select("text", F.col("toxic").cast("int")).write.parquet(path)
+    sample_rows(rows, id_column, "text", most_documents).select("text", F.col("toxic").cast("int")).write.parquet(path)
     rows = spark.read.parquet(path)
     places = _associated(rows, most_features)
     if not places:
