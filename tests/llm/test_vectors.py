@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tripscope.llm.embedding_dedup import near_duplicate_vectors
+from tripscope.llm.embedding_dedup import build_layers, links_in_shard, near_duplicate_vectors
 from tripscope.llm.neighbours import nearest_vectors
 
 KIND = "id long, v array<double>, label int, graph string, n long"
@@ -37,6 +37,21 @@ def test_links_and_components(spark):
     assert all(out[i]["n_links"] == 0 and out[i]["kept"] for i in [*range(1000, 1007), 2000])
 
 
+def test_rare_links_that_the_graph_misses_are_found():
+    rng = np.random.default_rng(3)
+    units = rng.normal(size=(800, 24))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    order, layers = build_layers(units.astype(np.float32), 24, 64)
+    # No way leads to a quarter of the points.
+    lost = order[600:]
+    layers[-1][np.isin(layers[-1], lost)] = -1
+    queries = rng.normal(size=(1000, 24))
+    queries[7] = units[lost[0]] + 0.001 * queries[7]
+    queries /= np.linalg.norm(queries, axis=1)[:, None]
+    found = links_in_shard(units, order, layers, queries, 0.98, 64)
+    assert [own.tolist() for own in found] == [[7], [lost[0]]]
+
+
 def test_nearest(spark):
     base, rows = _rows()
     table = spark.createDataFrame(rows, KIND)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm.components import connected_components
+from tripscope.llm.components import connected_components, lowest_reachable
 from tripscope.llm.graph_index import beam_search, link_points, pack_arrays, unpack_arrays
 from tripscope.llm.vectors import is_usable, spread, with_all_parts
 from tripscope.sources.workspace import new_run_dir
 
 QUERY_STEP = 1024
 AUDITED = 16
+PROBED = 32
 
 
 def build_layers(points: np.ndarray, degree: int, width: int, seed: int = 7) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -58,6 +61,17 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
 
 
+def changed_copies(units: np.ndarray, threshold: float, count: int, seed: int) -> np.ndarray:
+    """Changed copies of up to ``count`` unit vectors, with cosines to them between ``threshold`` and 1."""
+    rng = np.random.default_rng(seed)
+    own = units[rng.choice(len(units), min(count, len(units)), replace=False)]
+    aside = rng.normal(size=own.shape)
+    aside -= np.einsum("ij,ij->i", aside, own)[:, None] * own
+    aside /= np.maximum(np.sqrt(np.einsum("ij,ij->i", aside, aside)), 1e-9)[:, None]
+    cosines = np.linspace(threshold, 1, len(own) + 2)[1:-1, None]
+    return cosines * own + np.sqrt(1 - cosines**2) * aside
+
+
 def links_in_shard(
     units: np.ndarray, order: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, threshold: float, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -66,14 +80,17 @@ def links_in_shard(
     A query that is itself a point also starts from its own place.  The
     beam is widened for queries that fill it with links, and for all
     queries when an audit (a full comparison of a few of them) finds a link
-    that the search missed.  A beam as wide as the shard becomes a full
-    comparison.
+    that the search missed.  Changed copies of points are searched and
+    audited too, since most queries may have no link that could be missed.
+    A beam as wide as the shard becomes a full comparison.
     """
+    asking = len(queries)
+    queries = np.concatenate([queries, changed_copies(units, threshold, PROBED, crc32(queries.tobytes()))])
     points, asked = units.astype(np.float32), queries.astype(np.float32)
     place = {point.tobytes(): k for k, point in enumerate(units)}
     own = np.array([[place.get(query.tobytes(), -1)] for query in queries], np.int32)
     slack = threshold - 1e-4
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
+    audited = np.r_[np.linspace(0, asking - 1, min(AUDITED, asking)).astype(int), asking : len(queries)]
     truth = (queries[audited] @ units.T >= threshold).sum(axis=1)
     starts = np.concatenate([descend(points, order, layers[:-1], asked), own], axis=1)
     todo, pairs = np.arange(len(queries)), []
@@ -98,19 +115,8 @@ def links_in_shard(
             continue
         pairs.append((at, to))
         todo, width = todo[full], width * 4
-    return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
-
-
-def _lowest_reachable(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Spread the smallest label along links between positions ``a`` and ``b``."""
-    while True:
-        low = np.minimum(labels[a], labels[b])
-        new = labels.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        if (new == labels).all():
-            return labels
-        labels = new
+    at, to = np.concatenate(pairs, axis=1)
+    return at[at < asking], to[at < asking]
 
 
 def near_duplicate_vectors(
@@ -186,7 +192,7 @@ def near_duplicate_vectors(
             a = a + at
             np.add.at(links, a, np.diff(begins)[b])
             touched[b] = True
-            labels = _lowest_reachable(labels, a + len(units), b)
+            labels = lowest_reachable(labels, a + len(units), b)
         copies, own = np.diff(begins), np.diff(asked_begins)
         low = np.repeat(labels[: len(units)], copies)[np.repeat(touched, copies)]
         ids = graph["ids"][np.repeat(touched, copies)]
