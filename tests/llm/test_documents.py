@@ -128,7 +128,9 @@ def test_copies_that_repeat_a_passage_are_near_duplicates(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3} | {k: k - k % 2 for k in range(10, 30)}
 
 
-def test_near_duplicates_among_texts_of_one_template(spark):
+@pytest.mark.parametrize("block", [near_texts.BLOCK, 100])
+def test_near_duplicates_among_texts_of_one_template(spark, monkeypatch, block):
+    monkeypatch.setattr(near_texts, "BLOCK", block)
     # Made-up words: 600 texts share a template and are 0.74 alike; every tenth has a copy that is 0.8 alike or more.
     rng = random.Random(8)
     template = [f"t{k}" for k in range(255)]
