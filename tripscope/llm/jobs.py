@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.llm import embedding_dedup, near_texts, neighbours, packing, personal_data, pieces, sharding, token_files, toxicity
+from tripscope.llm import clusters, embedding_dedup, language_model, near_texts, neighbours, packing, personal_data, pieces, sharding, token_files, toxicity
 from tripscope.llm.encoding import tokenizer_path
 from tripscope.sources.workspace import new_run_dir, table_path
 
@@ -117,3 +117,17 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = pieces.encode_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), "text", model)
     decoded = pieces.decode_pieces(encoded, "piece_ids", model)
     return decoded.select("doc_id", "piece_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def score_document_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10-probability of every document under a model that six documents in seven are learned from."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    found = language_model.score_texts(spark, documents, "doc_id", "text", ~held_out)
+    return found.withColumn("held_out", held_out)
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of all embeddings with 64 finite components."""
+    found = clusters.cluster_vectors(spark, _table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return found.withColumn("centroid_sha256", clusters.components_digest(F.col("centroid"))).drop("centroid")
