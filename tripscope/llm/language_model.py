@@ -29,10 +29,12 @@ from pyspark.sql import functions as F
 
 from tripscope.sources.workspace import new_run_dir
 
-BLOCK_BYTES = 16_000_000
-PART_GRAMS = 4_000_000
+BLOCK_BYTES = 4_000_000
+PART_GRAMS = 1_000_000
 #: The token behind every text, which is also the history of its first word; no word holds a space.
 END = " "
+#: Columns of a stored block and the kind of their numbers.
+STORED = {"learned": "?", "lengths": "<i8", "words": "<i4", "hashes": "<u8"}
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,6 +56,16 @@ def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def _pack(numbers: np.ndarray, kind: str) -> bytes:
+    """All first bytes, then all second bytes and so on, which compresses far better."""
+    return np.ascontiguousarray(numbers.astype(kind, copy=False)).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
+
+
 class Block:
     """The n-grams of some texts, numbered for each length.
 
@@ -63,12 +75,12 @@ class Block:
     """
 
     def __init__(self, lengths: np.ndarray, words: np.ndarray, hashes: np.ndarray, order: int) -> None:
-        text = np.repeat(np.arange(len(lengths)), lengths)
+        text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         tokens = np.zeros(len(words) + 2 * len(lengths), np.int64)
         tokens[np.arange(len(words)) + 2 * text + 1] = words
         self.bounds = np.r_[0, np.cumsum(lengths + 2)]
-        self.text = np.repeat(np.arange(len(lengths)), lengths + 2)
-        self.place = np.arange(len(tokens)) - self.bounds[self.text]
+        self.text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths + 2)
+        self.place = (np.arange(len(tokens)) - self.bounds[self.text]).astype(np.int32)
         self.grams = [(tokens, hashes)]
         for size in range(2, order + 1):
             shorter, known = self.grams[-1]
@@ -145,12 +157,12 @@ def _read_blocks(texts: DataFrame) -> DataFrame:
             for begin, length in _text_runs(batch.column(1)):
                 ids, text, learned = batch.slice(begin, length).columns
                 lengths, words, hashes = _words(text)
-                row = [learned.to_numpy(zero_copy_only=False), lengths.astype("<i8"), words.astype("<i4"), hashes.astype("<u8")]
+                row = [learned.to_numpy(zero_copy_only=False), lengths, words, hashes]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([block]),
                         pa.ListArray.from_arrays(pa.array([0, length], pa.int32()), pa.concat_arrays([ids])),
-                        *[pa.array([part.tobytes()], pa.binary()) for part in row],
+                        *[pa.array([_pack(part, kind)], pa.binary()) for part, kind in zip(row, STORED.values())],
                         pa.array([len(words) + length]),
                     ],
                     ["block", "ids", "learned", "lengths", "words", "hashes", "tokens"],
@@ -165,8 +177,7 @@ def _read_blocks(texts: DataFrame) -> DataFrame:
 
 def _load(block: dict, order: int) -> tuple[np.ndarray, Block]:
     """Which texts of a stored block are learned from, and its n-grams."""
-    kinds = {"learned": "?", "lengths": "<i8", "words": "<i4", "hashes": "<u8"}
-    learned, *rest = (np.frombuffer(block[name], kind) for name, kind in kinds.items())
+    learned, *rest = (_unpack(block[name], kind) for name, kind in STORED.items())
     return learned, Block(*rest, order)
 
 
@@ -184,7 +195,7 @@ def _ask_for_counts(blocks: DataFrame, order: int, parts: int) -> DataFrame:
                     hashes, counts = hashes[turn], block.counts(size, learned)[turn]
                     ends = [*np.searchsorted(hashes, cuts).tolist(), len(hashes)]
                     rows = [
-                        (row["block"], size, part, hashes[begin:end].tobytes(), counts[begin:end].tobytes())
+                        (row["block"], size, part, _pack(hashes[begin:end], "<u8"), _pack(counts[begin:end], "<i8"))
                         for part, (begin, end) in enumerate(zip([0, *ends], ends))
                         if begin < end
                     ]
@@ -197,12 +208,13 @@ def _ask_for_counts(blocks: DataFrame, order: int, parts: int) -> DataFrame:
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Corpus counts for every block that asks in one part of the hash range."""
-    grams, counts = (np.frombuffer(b"".join(asked[name].to_pylist()), kind) for name, kind in (("grams", "<u8"), ("counts", "<i8")))
+    grams = np.concatenate([_unpack(packed, "<u8") for packed in asked["grams"].to_pylist()])
+    counts = np.concatenate([_unpack(packed, "<i8") for packed in asked["counts"].to_pylist()])
     kinds, inverse = np.unique(grams, return_inverse=True)
     total = np.zeros(len(kinds), np.int64)
     np.add.at(total, inverse, counts)
     ends = np.cumsum(pc.binary_length(asked["grams"]).to_numpy()) // 8
-    answers = [total[inverse[begin:end]].tobytes() for begin, end in zip([0, *ends], ends)]
+    answers = [_pack(total[inverse[begin:end]], "<i8") for begin, end in zip([0, *ends], ends)]
     once = np.arange(len(asked)) == 0
     return pa.table(
         {
@@ -262,7 +274,7 @@ def score_texts(
         for size, (_, hashes) in enumerate(grams.grams, 1):
             own = answers.filter(pc.equal(answers["size"], size)).sort_by("part")
             by_number = np.empty(len(hashes), np.int64)
-            by_number[np.argsort(hashes)] = np.frombuffer(b"".join(own["counts"].to_pylist()), "<i8")
+            by_number[np.argsort(hashes)] = np.concatenate([_unpack(packed, "<i8") for packed in own["counts"].to_pylist()])
             counts.append(by_number)
         n_known, base, total = grams.scores(counts, train_tokens, kinds, prior)
         n_tokens = np.diff(grams.bounds) - 1
