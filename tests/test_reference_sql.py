@@ -76,6 +76,12 @@ CASES = {
     "bike_vs_ride_hour_band": (compare.bike_vs_ride_hour_band, compare.BIKE_VS_RIDE_HOUR_BAND_SQL),
     "bike_vs_ride_duration_monthly": (compare.bike_vs_ride_duration_monthly, compare.BIKE_VS_RIDE_DURATION_MONTHLY_SQL),
     "ride_volume_trend_yearly": (rides.ride_volume_trend_yearly, rides.RIDE_VOLUME_TREND_YEARLY_SQL),
+    "bike_area_balance_daily": (bike.bike_area_balance_daily, bike.BIKE_AREA_BALANCE_DAILY_SQL),
+    "bike_demand_bursts": (bike.bike_demand_bursts, bike.BIKE_DEMAND_BURSTS_SQL),
+    "ride_route_costs": (rides.ride_route_costs, rides.RIDE_ROUTE_COSTS_SQL),
+    "ride_zone_car_gaps": (rides.ride_zone_car_gaps, rides.RIDE_ZONE_CAR_GAPS_SQL),
+    "trips_under_way_daily": (compare.trips_under_way_daily, compare.TRIPS_UNDER_WAY_DAILY_SQL),
+    "commute_by_bike_or_ride": (compare.commute_by_bike_or_ride, compare.COMMUTE_BY_BIKE_OR_RIDE_SQL),
     "bike_trip_file_lag": (bike.bike_trip_file_lag, bike.BIKE_TRIP_FILE_LAG_SQL),
 }
 

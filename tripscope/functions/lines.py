@@ -20,12 +20,35 @@ TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# A comma and a field: quoted up to its closing quote, or anything up to the
+# next comma.  Possessive, so that long fields need no backtracking.
+COMMA_AND_FIELD = r',(?:"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|(?!")[^,]*+)'
+
 
 def split_fields(value: Column) -> Column:
     """Array of comma-separated fields with trailing empty fields dropped."""
     return F.split(F.rtrim(value, F.lit(",")), ",")
 
 
+def quoted_fields(value: Column) -> Column:
+    """Array of comma-separated fields, quotes respected; NULL for a broken quote.
+
+    Commas inside a quoted field belong to it and two quotes inside mean one.
+    A closing quote must be there and end its field.  Empty fields count.
+    """
+    line = F.concat(F.lit(","), value)
+    found = F.regexp_extract_all(line, F.lit(COMMA_AND_FIELD), F.lit(0))
+    return F.when(
+        line.rlike(rf"\A(?:{COMMA_AND_FIELD})++\z"),
+        F.transform(
+            found,
+            lambda x: F.when(x.startswith(',"'), F.replace(x.substr(F.lit(3), F.length(x) - 3), F.lit('""'), F.lit('"'))).otherwise(
+                x.substr(F.lit(2), F.length(x))
+            ),
+        ),
+    )
+
+
 def field(fields: Column, index: int) -> Column:
     """Field ``index`` (from 0), NULL when the line is shorter."""
     return F.get(fields, index)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.calendar import duration_minutes, indexed_hour_band
-from tripscope.operators import cleaning, profiles, rankings, summaries, trends
+from tripscope.operators import bursts, cleaning, profiles, rankings, recovery, running, stations, summaries, trends
 from tripscope.operators.quantiles import quantiles_by
 from tripscope.schemas import CLEAN_TRIP_COLUMNS, KEPT, OUTCOMES
 from tripscope.sources.bike import read_bike_lines, read_clean_trips
@@ -164,6 +164,40 @@ def clean_trip_file_roundtrip(spark: SparkSession, data_dir: str, out_dir: str |
     return read_clean_trips(spark, f"{out}/trips")
 
 
+def recover_bike_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Win back trips that cleaning rejected for quoted commas, empty last fields or fractions of a second.
+
+    The rejected lines are read again once and staged under ``lines``:
+    ``recovered=true`` holds the trips won back with the line they come from,
+    ``recovered=false`` is the quarantine of lines that stay rejected, with
+    their reason.  The trips are also stored in the form of clean trips under
+    ``trips``.
+    """
+    out = _run_dir(spark, "recover_bike_rejects", out_dir)
+    read = recovery.recover_trips(bike_line_rejects(spark, data_dir))
+    read.write.partitionBy("recovered").parquet(f"{out}/lines")
+    found = spark.read.schema(read.schema).parquet(f"{out}/lines").filter("recovered")
+    write_clean_trips(found.select(*CLEAN_TRIP_COLUMNS), f"{out}/trips")
+    return found.select("source_file", "line_no", "reject_reason", *CLEAN_TRIP_COLUMNS)
+
+
+# --------------------------------------------------------------- places
+
+def bike_area_balance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and day: bikes leaving and arriving, and how many must stand ready at midnight."""
+    return running.area_balance_daily(clean_trips(spark, data_dir))
+
+
+def bike_demand_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of trip starts in one area, each at most five minutes after the one before."""
+    return bursts.demand_bursts(clean_trips(spark, data_dir))
+
+
+def bike_start_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start points within 100 metres of each other, grouped into stations."""
+    return stations.start_stations(spark, clean_trips(spark, data_dir))
+
+
 # --------------------------------------------------------------- profiles
 
 def _count_profile(spark: SparkSession, data_dir: str, key: str, out_dir: str | None) -> DataFrame:
@@ -411,6 +445,43 @@ BIKE_LINE_REJECTS_SQL = (
     + "SELECT source_file, line_no, value, reject_reason FROM classified WHERE reject_reason IS NOT NULL"
 )
 
+BIKE_AREA_BALANCE_DAILY_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + """
+, stops AS (
+  SELECT start_lat AS lat, start_lng AS lng, start_time AS moment, 1 AS n FROM clean
+  UNION ALL SELECT end_lat, end_lng, end_time, -1 FROM clean
+),
+moments AS (
+  SELECT CAST(round(CAST(lat AS DECIMAL(18, 9)), 2) AS DOUBLE) AS area_lat, CAST(round(CAST(lng AS DECIMAL(18, 9)), 2) AS DOUBLE) AS area_lng,
+    CAST(moment AS DATE) AS trip_date, moment, sum(n) AS net, count(*) FILTER (n = 1) AS departures, count(*) FILTER (n = -1) AS arrivals
+  FROM stops WHERE lat IS NOT NULL AND lng IS NOT NULL GROUP BY ALL
+),
+running AS (SELECT *, sum(net) OVER (PARTITION BY area_lat, area_lng, trip_date ORDER BY moment) AS excess FROM moments)
+SELECT area_lat, area_lng, trip_date, CAST(sum(departures) AS BIGINT) AS departures, CAST(sum(arrivals) AS BIGINT) AS arrivals,
+  CAST(-sum(net) AS BIGINT) AS net_bikes, CAST(greatest(max(excess), 0) AS BIGINT) AS bikes_needed
+FROM running GROUP BY ALL
+"""
+)
+
+BIKE_DEMAND_BURSTS_SQL = (
+    CLEAN_TRIPS_CTE_SQL
+    + """
+, starts AS (
+  SELECT CAST(round(CAST(start_lat AS DECIMAL(18, 9)), 2) AS DOUBLE) AS area_lat,
+    CAST(round(CAST(start_lng AS DECIMAL(18, 9)), 2) AS DOUBLE) AS area_lng, start_time
+  FROM clean WHERE start_lat IS NOT NULL AND start_lng IS NOT NULL
+),
+gaps AS (
+  SELECT *, CAST(coalesce(start_time > lag(start_time) OVER area + INTERVAL 5 MINUTE, true) AS INT) AS begins
+  FROM starts WINDOW area AS (PARTITION BY area_lat, area_lng ORDER BY start_time)
+),
+runs AS (SELECT *, sum(begins) OVER (PARTITION BY area_lat, area_lng ORDER BY start_time ROWS UNBOUNDED PRECEDING) AS run FROM gaps)
+SELECT area_lat, area_lng, min(start_time) AS burst_start, max(start_time) AS burst_end, count(*) AS trips
+FROM runs GROUP BY area_lat, area_lng, run
+"""
+)
+
 BIKE_REJECT_TREND_MONTHLY_SQL = (
     CLEAN_TRIPS_CTE_SQL
     + """

@@ -13,9 +13,10 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripscope.functions.calendar import duration_minutes, plain_hour_band
 from tripscope.functions.rides import company_of, total_fee
-from tripscope.operators import enrichment, profiles, quality, rankings, summaries, trends
-from tripscope.operators.quantiles import approx_distinct_by, quantiles_by
+from tripscope.operators import asof, enrichment, fees, profiles, quality, rankings, summaries, trends
+from tripscope.operators.quantiles import approx_distinct_by, medians_by, quantiles_by
 from tripscope.plans.storage import upsert_ride_deliveries
 from tripscope.schemas import ENRICHED_RIDE_SCHEMA, FEE_COLUMNS, RIDE_COLUMNS
 from tripscope.sources.rides import reconcile_ride_layouts as _reconcile
@@ -129,6 +130,66 @@ def ride_fee_outliers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ride_route_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical wait, travel time and fee between any two zones in each three-hour band of the day."""
+    pickup = F.col("pickup_datetime")
+    rides = (
+        ride_history(spark, data_dir)
+        .filter(pickup.isNotNull())
+        .select(
+            "pulocationid",
+            "dolocationid",
+            plain_hour_band(F.hour(pickup)).alias("hour_band"),
+            duration_minutes(F.col("request_datetime"), pickup).alias("median_wait_min"),
+            duration_minutes(pickup, F.col("dropoff_datetime")).alias("median_ride_min"),
+            total_fee().alias("median_fee"),
+        )
+    )
+    keys = ["pulocationid", "dolocationid", "hour_band"]
+    return medians_by(rides, keys, ["median_wait_min", "median_ride_min", "median_fee"]).select(
+        *keys,
+        F.col("trips").alias("rides"),
+        F.col("median_wait_min").cast("long"),
+        F.col("median_ride_min").cast("long"),
+        "median_fee",
+    )
+
+
+def ride_zone_car_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ride, how long before its pickup a car last became free in the same zone."""
+    return asof.zone_car_gaps(ride_history(spark, data_dir))
+
+
+def estimate_ride_fees(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None, learn_before: str = "2022-01-01"
+) -> DataFrame:
+    """Estimate the fee of every ride from ``learn_before`` on from what earlier rides cost.
+
+    The typical fees learned are stored under ``model``; a later run that is
+    given their path as ``model_path`` uses them and learns nothing.  The mean
+    absolute error over the estimated rides, and that of always estimating
+    the typical fee of all earlier rides, are stored under ``errors``.
+    """
+    out = _run_dir(spark, "estimate_ride_fees", out_dir)
+    rides = ride_history(spark, data_dir).select(
+        "pickup_datetime",
+        "pulocationid",
+        "dolocationid",
+        "trip_miles",
+        company_of(F.col("hvfhs_license_num")).alias("company"),
+        total_fee().alias("total_fee"),
+    )
+    since = F.lit(learn_before).cast("timestamp_ntz")
+    if model_path is None:
+        model_path = f"{out}/model"
+        fees.learn_fees(rides.filter(F.col("pickup_datetime") < since)).write.partitionBy("level").parquet(model_path)
+    model = spark.read.schema(fees.MODEL_SCHEMA).parquet(model_path)
+    fees.estimate_fees(rides.filter(F.col("pickup_datetime") >= since), model).write.parquet(f"{out}/estimates")
+    estimated = spark.read.parquet(f"{out}/estimates")
+    fees.fee_errors(estimated, model).write.json(f"{out}/errors")
+    return estimated
+
+
 def ride_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault counts per source layout and pickup month."""
     return quality.ride_data_quality(ride_history(spark, data_dir))
@@ -395,6 +456,28 @@ enriched AS (
 picked AS (SELECT * FROM enriched WHERE pickup_datetime IS NOT NULL)
 """
 
+FEE_SQL = " + ".join(f"coalesce({part}, 0)" for part in FEE_COLUMNS)
+
+RIDE_ROUTE_COSTS_SQL = f"""
+WITH rides AS (
+  SELECT *, 3 * (hour(pickup_datetime) // 3) AS band, date_trunc('second', pickup_datetime) AS picked
+  FROM ({RIDE_HISTORY_SQL}) WHERE pickup_datetime IS NOT NULL
+)
+SELECT pulocationid, dolocationid, band || '-' || (band + 3) AS hour_band, count(*) AS rides,
+  quantile_disc(CAST(floor(date_diff('second', date_trunc('second', request_datetime), picked) / 60) AS BIGINT), 0.5) AS median_wait_min,
+  quantile_disc(CAST(floor(date_diff('second', picked, date_trunc('second', dropoff_datetime)) / 60) AS BIGINT), 0.5) AS median_ride_min,
+  quantile_disc({FEE_SQL}, 0.5) AS median_fee
+FROM rides GROUP BY pulocationid, dolocationid, band
+"""
+
+RIDE_ZONE_CAR_GAPS_SQL = f"""
+WITH history AS ({RIDE_HISTORY_SQL}),
+freed AS (SELECT DISTINCT dolocationid AS zone, dropoff_datetime AS moment FROM history WHERE dropoff_datetime > pickup_datetime)
+SELECT pickup_datetime, pulocationid, moment AS last_dropoff,
+  date_diff('second', date_trunc('second', moment), date_trunc('second', pickup_datetime)) AS gap_sec
+FROM (SELECT * FROM history WHERE pickup_datetime IS NOT NULL) ASOF LEFT JOIN freed ON pulocationid = zone AND pickup_datetime > moment
+"""
+
 UPSERT_RIDE_MONTH_PARTITIONS_SQL = ENRICH_RIDE_TRIPS_SQL
 
 PREVIEW_ENRICHED_RIDES_SQL = (
