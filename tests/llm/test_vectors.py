@@ -74,3 +74,16 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], KIND)
     assert near_duplicate_vectors(spark, empty, "id", "v", "label").count() == 0
     assert nearest_vectors(spark, empty, empty, "id", "v").count() == 0
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-170])
+def test_a_few_long_vectors_hide_no_neighbours(spark, scale):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(2000, 16)) * np.sqrt(scale)
+    base[7] *= 10_000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base)], "id long, v array<double>")
+    found = nearest_vectors(spark, table, table.filter("id % 50 = 0"), "id", "v", 20).groupBy("query_id").agg({"id": "collect_set"}).collect()
+    scores = base @ base.T
+    np.fill_diagonal(scores, -np.inf)
+    hits = [len(set(ids) & set(np.argsort(-scores[query])[:20].tolist())) / 20 for query, ids in found]
+    assert len(found) == 40 and np.mean(hits) >= 0.9

@@ -71,7 +71,8 @@ def _visit(part: Column) -> Column:
         shown = F.when(kind == name, F.lit(placeholder)).otherwise(shown)
     attached = kind.isin(*PLACEHOLDERS)
     return F.struct(
-        F.coalesce(shown, escape_controls(F.coalesce(part["text"], F.lit("")))).alias("shown"),
+        shown.alias("placeholder"),
+        F.coalesce(part["text"], F.lit("")).alias("text"),
         F.when(attached, part["uri"]).alias("uri"),
         F.when(attached, kind).alias("type"),
         tokens.cast("long").alias("tokens"),
@@ -81,14 +82,24 @@ def _visit(part: Column) -> Column:
 def flatten_parts(parts: Column) -> Column:
     """Typed parts flattened in order: ``content``, its ``attachments`` and their token count.
 
-    Text parts are escaped; image, audio and document parts become one
+    Text parts are escaped, neighbouring ones together, so that no control
+    string can be put together from several parts; image, audio and document parts become one
     placeholder each and an entry ``(type, uri, tokens)`` in the same order.
     A part of another or no type counts as text.  NULL parts add nothing.
     """
     visited = F.transform(F.filter(F.coalesce(parts, F.array().cast(PART_SCHEMA)), lambda p: p.isNotNull()), _visit)
     attachments = F.filter(visited, lambda p: p["type"].isNotNull())
+    # Text is held back until a placeholder or the end shows that no more text follows it.
+    content = F.aggregate(
+        visited,
+        F.struct(F.lit("").alias("done"), F.lit("").alias("text")),
+        lambda so_far, p: F.when(
+            p["placeholder"].isNull(), F.struct(so_far["done"].alias("done"), F.concat(so_far["text"], p["text"]).alias("text"))
+        ).otherwise(F.struct(F.concat(so_far["done"], escape_controls(so_far["text"]), p["placeholder"]).alias("done"), F.lit("").alias("text"))),
+        lambda so_far: F.concat(so_far["done"], escape_controls(so_far["text"])),
+    )
     return F.struct(
-        F.array_join(F.transform(visited, lambda p: p["shown"]), "").alias("content"),
+        content.alias("content"),
         F.transform(attachments, lambda p: F.struct(p["type"], p["uri"], p["tokens"])).alias("attachments"),
         F.aggregate(visited, F.lit(0).cast("long"), lambda total, p: total + p["tokens"]).alias("tokens"),
     )

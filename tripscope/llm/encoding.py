@@ -11,8 +11,10 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-WORDS_KEPT = 600_000
+WORDS_KEPT = 300_000
 WORDS_JOINED = 2_000
 STRINGS_AT_ONCE = 16
 
@@ -51,11 +53,11 @@ class WordEncoder:
         self.widths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
         self.break_id = self.tokenizer.encode(BREAK, add_special_tokens=False).ids
 
-    def _split(self, text: str) -> list[str]:
-        """Words of a text; all but the first have a space before them."""
+    def _mark(self, text: str) -> str:
+        """The text with a break in place of each space between two words."""
         if self.drops_spaces:
-            return text.replace("\n", " ").split(" ")
-        return SPACE_BEFORE_WORD.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+            return text.replace("\n", BREAK).replace(" ", BREAK)
+        return SPACE_BEFORE_WORD.sub(BREAK, text) if LOOSE_SPACE.search(text) else text.replace(" ", BREAK)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(code.ids, "<u4") for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -79,19 +81,34 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, four bytes each."""
+        # A text that holds the break itself is encoded in one go, as the head of its words.
+        whole = [BREAK in text for text in texts]
+        marked = ["" if w else self._mark(text) for w, text in zip(whole, texts)]
         if self.drops_spaces:
-            split = [[] if BREAK in text else self._split(text) for text in texts]
-            heads = self._ids([text if BREAK in text else "" for text in texts])
+            heads, rest = ["" for _ in texts], marked
         else:
-            split = [self._split(text) for text in texts]
-            heads = self._ids([words.pop(0) for words in split])
-        new = set().union(*split) - self.known.keys()
+            split = [text.partition(BREAK) for text in marked]
+            heads, rest = [head for head, _, _ in split], [words if mark else None for _, mark, words in split]
+        heads = self._ids([text if w else head for w, text, head in zip(whole, texts, heads)])
+
+        words = pc.split_pattern(pa.array(rest, pa.string()), BREAK)
+        coded = words.flatten().dictionary_encode()
+        kinds = coded.dictionary.to_pylist()
+        new = [word for word in kinds if word not in self.known]
         if len(new) + len(self.known) > WORDS_KEPT:
-            self.known = {}
-            new = set().union(*split)
-        self._learn(list(new))
-        get = self.known.__getitem__
-        return [head.tobytes() + b"".join(map(get, words)) for head, words in zip(heads, split)]
+            self.known, new = {}, kinds
+        self._learn(new)
+        codes = [self.known[word] for word in kinds]
+        # All ids of the distinct words in a row, and from where each word of the texts takes its own.
+        ids = np.frombuffer(b"".join(codes), "<u4")
+        sizes = np.array([len(code) // 4 for code in codes], np.int64)
+        begins, of = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        size = sizes[of]
+        ends = np.cumsum(size)
+        found = ids[np.repeat(begins[of] - ends + size, size) + np.arange(size.sum())].tobytes()
+        last = np.cumsum(pc.fill_null(pc.list_value_length(words), 0).to_numpy())
+        bounds = [0, *(4 * np.r_[0, ends][last]).tolist()]
+        return [head.tobytes() + found[begin:end] for head, begin, end in zip(heads, bounds, bounds[1:])]
 
 
 def text_groups(texts: list[str], most_chars: int = 4_000_000) -> list[slice]:

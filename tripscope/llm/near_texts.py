@@ -28,7 +28,8 @@ BANDS, BAND_ROWS = 25, 4
 #: Texts of one band on each side of a full comparison, and shingles compared at once.
 BLOCK = 2048
 COLUMNS = 2048
-WORDS_KEPT = 500_000
+#: About 20 MB of remembered words in each task.
+WORDS_KEPT = 120_000
 #: Ids up to this number may be broadcast to pick the texts to compare.
 BROADCAST_IDS = 2_000_000
 

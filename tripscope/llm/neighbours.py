@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.llm.graph_index import beam_search, link_points, pack_arrays, unpack_arrays
@@ -14,6 +14,19 @@ from tripscope.sources.workspace import new_run_dir
 QUERY_STEP = 1024
 
 
+def longest_of(vectors: np.ndarray) -> float:
+    """Length of the longest vector; components of any size are allowed."""
+    largest = np.abs(vectors).max()
+    return float(largest * np.sqrt(np.einsum("ij,ij->i", vectors / largest, vectors / largest).max()))
+
+
+def length_class(vector: Column) -> Column:
+    """The power of two nearest to a vector's length."""
+    largest = F.array_max(F.transform(vector, F.abs))
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x / largest, 2))
+    return F.round(F.log2(largest) + F.log2(squares) / 2).cast("int")
+
+
 def lift(vectors: np.ndarray, longest: float) -> np.ndarray:
     """Vectors given one more component so that all have the length of the longest.
 
@@ -54,8 +67,9 @@ def nearest_vectors(
     score``: rank from 1, nearest first, ties to the smaller id; the score is
     the inner product of the original vectors in double precision.
 
-    All vectors are dealt by a hash of their id into shards of about
-    ``shard_rows``.  A shard's graph links each distinct vector to up to
+    Vectors of about the same length (within a factor of two) are dealt by a
+    hash of their id into shards of about ``shard_rows``, so that a few long
+    vectors do not make all others look alike.  A shard's graph links each distinct vector to up to
     ``degree`` near but diverse others; beams of ``width`` search every shard
     for every query, and the best ``k`` of all shards remain.  Equal vectors
     share one place in a graph and are listed by their smallest ids, which
@@ -77,7 +91,8 @@ def nearest_vectors(
         return usable.dropDuplicates(["id", "vector"]).withColumn("dims", F.size("vector"))
 
     rows, asked = prepared(vectors), prepared(queries)
-    shards = rows.groupBy("dims").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    rows = rows.withColumn("length", length_class(F.col("vector")))
+    shards = rows.groupBy("dims", "length").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
     blocks = asked.groupBy("dims").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     sizes = shards.join(blocks, "dims")
 
@@ -87,16 +102,19 @@ def nearest_vectors(
         of, ids = of.ravel(), frame["id"].to_numpy()
         order = np.lexsort((ids, of))
         begins = np.searchsorted(of[order], np.arange(len(kinds) + 1))
-        longest = np.sqrt(np.einsum("ij,ij->i", kinds, kinds).max())
+        longest = longest_of(kinds)
         middle, links = build_graph(lift(kinds, longest), degree, width // 2, relax)
-        out = frame[["dims", "shard", "blocks"]].head(1).copy()
+        out = frame[["dims", "length", "shard", "blocks"]].head(1).copy()
         return out.assign(
             graph=[pack_arrays(kinds=kinds, ids=ids[order], begins=begins, links=links, middle=np.array([middle]), longest=np.array([longest]))]
         )
 
     graphs = f"{folder}/graphs"
-    rows.join(sizes, "dims").withColumn("shard", spread("id", "shards", 1)).groupBy("dims", "shard").applyInPandas(
-        index_shard, "dims int, shard int, blocks long, graph binary"
+    own = ["dims", "length", "shard"]
+    # One task for each graph: left alone, Spark would put many small shards into one.
+    tasks = shards.agg(F.sum("shards")).first()[0] or 1
+    rows.join(sizes, ["dims", "length"]).withColumn("shard", spread("id", "shards", 1)).repartition(tasks, *own).groupBy(own).applyInPandas(
+        index_shard, "dims int, length int, shard int, blocks long, graph binary"
     ).write.parquet(graphs)
 
     def search_shard(index: pd.DataFrame, frame: pd.DataFrame) -> pd.DataFrame:
@@ -129,7 +147,7 @@ def nearest_vectors(
                 parts.append(near.groupby("query_id").head(k))
         return pd.concat(parts)
 
-    keys = ["dims", "shard", "block"]
+    keys = [*own, "block"]
     stored = with_all_parts(spark.read.parquet(graphs), "block", "blocks")
     asking = with_all_parts(asked.join(sizes, "dims").withColumn("block", spread("id", "blocks", 2)), "shard", "shards")
     found = (

@@ -11,6 +11,7 @@ batch at once, as one graph without links between documents.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -53,6 +54,12 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def is_byte(digits: str) -> bool:
+    """Whether a number is at most 255, however many zeros it begins with."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or "0") <= 255
+
+
 def find_emails(text: str) -> Iterator[tuple[int, int]]:
     """E-mail addresses, leftmost first and never overlapping."""
     done, at = 0, text.find("@")
@@ -70,7 +77,7 @@ def find_emails(text: str) -> Iterator[tuple[int, int]]:
 def base_spans(text: str) -> list[Span]:
     """Spans (kind, start, end) of the exact patterns, by kind and start."""
     out = [("email", *span) for span in find_emails(text)]
-    out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    out += [("ip", *m.span()) for m in IP.finditer(text) if all(is_byte(p) for p in m[0].split("."))]
     for match in CARD.finditer(text):
         if match.end() - match.start() >= 16:
             digits = match[0].replace(" ", "").replace("-", "")
@@ -141,8 +148,9 @@ def describe(text: str, base: list[Span]) -> tuple[list[tuple[int, int]], list[i
     tokens = marked_tokens(text)
     spans = base + [("secret", *m.span()) for m in CREDENTIAL.finditer(text)] if tokens else []
     labels = [0] * len(tokens)
+    ends = [end for _, end in tokens]
     for kind, start, end in reversed(spans):
-        for k in range(int(np.searchsorted([t[1] for t in tokens], start, "right")), len(tokens)):
+        for k in range(bisect_right(ends, start), len(tokens)):
             if tokens[k][0] >= end:
                 break
             labels[k] = LABELS.index(kind)
@@ -258,8 +266,13 @@ def fit_personal_data(documents: DataFrame, text_column: str, most_documents: in
 def _added_spans(text: str, tokens: list[tuple[int, int]], labels: np.ndarray, base: list[Span]) -> list[Span]:
     """Spans of labelled tokens that touch no pattern span; neighbours of one label form one span."""
     out: list[Span] = []
+    # Spans of one kind never overlap, so the last one that begins before a token's end decides.
+    begins, ends = ({kind: [span[at] for span in base if span[0] == kind] for kind in BASE} for at in (1, 2))
     for (begin, end), label in zip(tokens, labels):
-        if not label or any(start < end and begin < stop for _, start, stop in base):
+        if not label:
+            continue
+        last = {kind: bisect_left(begins[kind], end) - 1 for kind in BASE}
+        if any(at >= 0 and ends[kind][at] > begin for kind, at in last.items()):
             continue
         value = text[begin:end]
         left = value.rfind("=", 0, -1) + 1

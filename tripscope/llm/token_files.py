@@ -30,6 +30,7 @@ from tripscope.sources.workspace import new_run_dir
 MARK = 0x314B4E4152544F4B
 BLOCK_IDS = 4_000_000
 FILE_BYTES = 256_000_000
+READERS = 10_000
 NO_ID = -(2**63)
 
 #: The four byte lengths that each control byte stands for.
@@ -82,13 +83,20 @@ def read_blocks(stream) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         yield ids, np.frombuffer(rest, "<u4", documents, 8 * documents), decode_ranks(control, data, count)
 
 
-def _open_folder(folder: str):
-    """File system and path of a folder that all tasks share."""
+def shared_folder(spark: SparkSession, folder: str) -> str:
+    """A folder's full address, by which tasks find it too; a plain path lies in Spark's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def _open_folder(address: str):
+    """File system and path of a folder by its full address."""
     from pyarrow import fs
 
-    if "://" not in folder:
-        folder = f"file://{folder.removeprefix('file:')}"
-    return fs.FileSystem.from_uri(folder)
+    scheme, _, path = address.partition(":")
+    # Spark's names of the file systems that go by another name here.
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    return fs.FileSystem.from_uri(f"file://{path.removeprefix('//')}" if scheme == "file" else f"{scheme}:{path}")
 
 
 def _encode_blocks(documents: DataFrame, tokenizer: str, drops_spaces: bool, end_id: int) -> DataFrame:
@@ -160,6 +168,7 @@ def write_token_files(
     A file is written under another name and renamed when complete, so
     repeated and lost tasks leave no partial file under a final name.
     """
+    folder = shared_folder(spark, folder)
     source = documents.select(
         F.col(f"`{id_column}`").cast("long").alias("doc_id"), F.col(f"`{text_column}`").cast("string").alias("text")
     )
@@ -212,8 +221,10 @@ def read_token_files(folder: str, manifest: DataFrame) -> DataFrame:
     """The documents of a token store: ``doc_id, start, ids``.
 
     ``start`` counts the ids of all documents before; ``ids`` are unsigned
-    32-bit little-endian.
+    32-bit little-endian.  Each file is read by a task of its own, up to
+    ``READERS`` at once.
     """
+    folder = shared_folder(manifest.sparkSession, folder)
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         target, path = _open_folder(folder)
@@ -235,4 +246,6 @@ def read_token_files(folder: str, manifest: DataFrame) -> DataFrame:
                         )
                         start += int(ends[-1])
 
-    return manifest.select("file", "start").repartition("file").mapInPandas(read, "doc_id long, start long, ids binary")
+    # Left alone, Spark would give the few short rows of the manifest to one task.
+    tasks = max(1, min(manifest.count(), READERS))
+    return manifest.select("file", "start").repartition(tasks).mapInPandas(read, "doc_id long, start long, ids binary")

@@ -26,7 +26,8 @@ EDGES = ".,;:!?\"'()[]{}<>*_-"
 FEATURE_BITS = 24
 #: Least log-likelihood ratio of a feature that marks toxic documents.
 LEAST_EVIDENCE = 9.0
-WORDS_KEPT = 500_000
+#: About 30 MB of remembered words in each task.
+WORDS_KEPT = 100_000
 
 
 def word_features(word: str) -> list[int]:
