@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm.components import connected_components, lowest_reachable
 from tripscope.llm.encoding import text_groups
+from tripscope.llm.memory import frees_memory
 from tripscope.sources.workspace import new_run_dir
 
 SHINGLE = 5
@@ -222,6 +223,7 @@ def near_duplicate_texts(
         F.col(f"`{id_column}`").cast("long").alias("doc_id"), F.col(f"`{text_column}`").cast("string").alias("text")
     )
 
+    @frees_memory
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for frame in frames:
@@ -262,6 +264,7 @@ def near_duplicate_texts(
     source.join(wanted, "doc_id").write.parquet(f"{folder}/texts")
     texts = spark.read.schema("doc_id long, text string").parquet(f"{folder}/texts")
 
+    @frees_memory
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for frame in frames:

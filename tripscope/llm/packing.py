@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.llm.encoding import WordEncoder, text_groups
+from tripscope.llm.memory import frees_memory
 from tripscope.sources.workspace import new_run_dir
 
 #: Bytes of ids that a task packs together (a group); bounds its memory.
@@ -73,6 +74,7 @@ def pack_partitions(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     Sequence numbers are unique over all tasks.
     """
 
+    @frees_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.llm.memory import frees_memory
 from tripscope.llm.samples import sample_rows
 from tripscope.sources.workspace import new_run_dir
 
@@ -87,6 +88,7 @@ def fit_sentences(
 def _associated(labelled: DataFrame, most: int) -> dict[int, int]:
     """Features found more often in toxic documents, strongest evidence first, numbered from 0."""
 
+    @frees_memory
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordTable(word_features)
         for frame in frames:
@@ -126,6 +128,7 @@ def fit_toxicity(spark: SparkSession, labelled: DataFrame, most_documents: int =
     if not places:
         return -20.0, {}
 
+    @frees_memory
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordTable(lambda word: sorted(places[f] for f in word_features(word) if f in places)[:1])
         for frame in frames:
@@ -172,6 +175,7 @@ def score_toxicity(documents: DataFrame, text_column: str, model: tuple[float, d
         found = [f for f in word_features(word) if f in places]
         return weights[min(found, key=places.__getitem__)] if found else 0.0
 
+    @frees_memory
     def score(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = WordTable(weigh)
         quiet = np.logaddexp(0, bias)
