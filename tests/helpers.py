@@ -8,7 +8,7 @@ from datetime import date, datetime
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["bike_lines", "bike_archives", "ride_trips", "ride_trips_legacy"]
+TABLES = ["bike_lines", "bike_archives", "ride_trips", "ride_trips_legacy", "ride_deliveries"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import assert_matches_sql
-from tripscope.plans import bike, compare, rides
+from tripscope.plans import bike, compare, deliveries, rides
 from tripscope.streaming import bike as bike_streams
 from tripscope.streaming import rides as ride_streams
 
@@ -82,6 +82,8 @@ CASES = {
     "ride_zone_car_gaps": (rides.ride_zone_car_gaps, rides.RIDE_ZONE_CAR_GAPS_SQL),
     "trips_under_way_daily": (compare.trips_under_way_daily, compare.TRIPS_UNDER_WAY_DAILY_SQL),
     "commute_by_bike_or_ride": (compare.commute_by_bike_or_ride, compare.COMMUTE_BY_BIKE_OR_RIDE_SQL),
+    "unusual_trip_days": (compare.unusual_trip_days, compare.UNUSUAL_TRIP_DAYS_SQL),
+    "load_ride_deliveries": (deliveries.load_ride_deliveries, deliveries.LOAD_RIDE_DELIVERIES_SQL),
     "bike_trip_file_lag": (bike.bike_trip_file_lag, bike.BIKE_TRIP_FILE_LAG_SQL),
 }
 

@@ -17,7 +17,7 @@ from tripscope.operators import asof, bursts, fees, running, stations
 from tripscope.operators.components import linked_groups
 from tripscope.operators.quantiles import medians_by
 from tripscope.operators.recovery import recover_trips
-from tripscope.plans import bike, history, rides
+from tripscope.plans import bike, deliveries, history, rides
 
 START = datetime(2021, 3, 1)
 
@@ -263,3 +263,16 @@ def test_history_is_replaced_as_a_whole(spark, sf0001, scratch, monkeypatch):
     assert kept.exceptAll(bikes).isEmpty() and kept.count() == bikes.count()
     with pytest.raises(FileNotFoundError):
         history.read_trip_history(spark, scratch + "/none")
+
+
+def test_deliveries_can_be_loaded_again_and_in_any_order(spark, odd, scratch):
+    everything = rides.reconcile_ride_layouts(spark, odd).withColumn("delivery_month", F.lit("202001"))
+    march = everything.limit(40).withColumn("delivery_month", F.lit("202003"))
+    store = scratch + "/store"
+    deliveries.load_deliveries(spark, march, store)
+    first = deliveries.load_deliveries(spark, everything, store)
+    assert first.count() == everything.distinct().count()
+    assert first.filter("delivery_month != '202001'").isEmpty()
+    again = deliveries.load_deliveries(spark, march, store)
+    assert again.exceptAll(first).isEmpty() and again.count() == first.count()
+    assert deliveries.delivered_copies(spark, store).agg(F.sum("copies")).first()[0] == everything.count() + march.count()

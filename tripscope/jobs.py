@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripscope.plans import archives, bike, compare, history, rides, steps
+from tripscope.plans import archives, bike, compare, deliveries, history, rides, steps
 from tripscope.streaming import bike as bike_streams
 from tripscope.streaming import rides as ride_streams
 
-_MODULES = [bike, rides, compare, history, archives, steps, bike_streams, ride_streams]
+_MODULES = [bike, rides, compare, history, deliveries, archives, steps, bike_streams, ride_streams]
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

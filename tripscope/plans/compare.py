@@ -11,6 +11,7 @@ from tripscope.operators import compare, forecast
 from tripscope.operators.quality import STUDY_MONTHS
 from tripscope.operators.quantiles import medians_by
 from tripscope.operators.running import most_under_way_daily
+from tripscope.operators.unusual import unusual_days
 from tripscope.plans.bike import CLEAN_TRIPS_CTE_SQL as _BIKE_CTE
 from tripscope.plans.bike import clean_trips
 from tripscope.plans.bike import trip_facts as bike_facts
@@ -18,6 +19,9 @@ from tripscope.plans.rides import ENRICHED_CTE_SQL as _RIDE_CTE
 from tripscope.plans.rides import FEE_SQL, ride_facts, ride_history
 from tripscope.sources.workspace import new_run_dir
 
+# First and last date of the study for each way to travel.
+STUDY_DATES = [("bike", "2019-02-01", "2022-05-31"), ("ride", "2019-02-01", "2022-06-30")]
+
 
 def bike_vs_ride_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bike and ride trip counts per month and the bike share of the two."""
@@ -45,6 +49,16 @@ def trips_under_way_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_under_way_daily(trips, ["mode"])
 
 
+def unusual_trip_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's bike and ride-hail trips beside the usual number on that weekday."""
+    study = spark.createDataFrame(STUDY_DATES, "mode string, first string, last string").select(
+        "mode", F.to_date("first").alias("first"), F.to_date("last").alias("last")
+    )
+    bikes = clean_trips(spark, data_dir).select(F.lit("bike").alias("mode"), F.to_date("start_time").alias("trip_date"))
+    rides = ride_history(spark, data_dir).select(F.lit("ride"), F.to_date("pickup_datetime"))
+    return unusual_days(bikes.union(rides), study)
+
+
 def commute_by_bike_or_ride(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical door-to-door minutes by bike and by car, and the car's fee, per mile and time of day.
 
@@ -135,6 +149,25 @@ SELECT mode, CAST(moment AS DATE) AS trip_date, CAST(sum(started) AS BIGINT) AS
 FROM running GROUP BY mode, CAST(moment AS DATE) HAVING max(under_way) > 0
 """
 
+UNUSUAL_TRIP_DAYS_SQL = _BOTH_CTE + """
+, counts AS (
+  SELECT 'bike' AS mode, CAST(start_time AS DATE) AS trip_date, count(*) AS n FROM clean GROUP BY ALL
+  UNION ALL SELECT 'ride', CAST(pickup_datetime AS DATE), count(*) FROM history GROUP BY ALL
+),
+dates AS (
+  SELECT mode, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS trip_date
+  FROM (VALUES ('bike', DATE '2019-02-01', DATE '2022-05-31'), ('ride', DATE '2019-02-01', DATE '2022-06-30')) AS study(mode, first, last)
+),
+daily AS (SELECT d.mode, d.trip_date, coalesce(c.n, 0) AS trips FROM dates d LEFT JOIN counts c ON d.mode = c.mode AND d.trip_date = c.trip_date),
+compared AS (
+  SELECT d.mode, d.trip_date, d.trips, CASE WHEN count(e.trips) = 8 THEN quantile_disc(e.trips, 0.5) END AS usual_trips
+  FROM daily d LEFT JOIN daily e
+    ON d.mode = e.mode AND d.trip_date - e.trip_date BETWEEN 7 AND 56 AND (d.trip_date - e.trip_date) % 7 = 0
+  GROUP BY d.mode, d.trip_date, d.trips
+)
+SELECT *, (trips - usual_trips) / nullif(usual_trips, 0) * 100 AS change_pct FROM compared
+"""
+
 COMMUTE_BY_BIKE_OR_RIDE_SQL = _BOTH_CTE + f"""
 , trips AS (
   SELECT CAST(floor(69 * abs(end_lat - start_lat) + 52.3 * abs(end_lng - start_lng)) AS BIGINT) AS miles, hour(start_time) // 3 * 3 AS band,
