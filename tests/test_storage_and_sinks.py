@@ -175,3 +175,13 @@ def test_single_file_clean_csv_keeps_the_sort(spark, sf001, scratch):
     lines = open(files[0]).read().splitlines()
     assert len(lines) == trips.count()
     assert [line[:39] for line in lines] == sorted(line[:39] for line in lines)
+
+
+def test_many_ride_files_need_no_more_jobs_than_one(spark, odd, scratch):
+    rides = spark.read.parquet(f"{odd}/ride_trips.parquet").limit(50).repartition(50)
+    rides.write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/many rides")
+    spark.sparkContext.setJobGroup("footers", "column checks")
+    found = read_ride_trips(spark, f"{scratch}/many rides")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("footers")
+    spark.sparkContext.setJobGroup("", "")
+    assert len(found.inputFiles()) >= 20 and len(jobs) <= 1

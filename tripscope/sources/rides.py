@@ -23,15 +23,31 @@ def check_columns(found: list[str], required: list[str], what: str) -> None:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def _footer_columns(spark: SparkSession, file: str) -> list[str]:
+    """Column names in the footer of one Parquet file, read without a Spark job."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+    finally:
+        reader.close()
+
+
 def check_ride_files(spark: SparkSession, path: str, required: list[str]) -> None:
     """Raise with the file's name when any file under ``path`` lacks a required column.
 
     Each file's footer is read on its own: Spark looks at one file of a
-    folder only, and merged footers would hide a gap.
+    folder only, and merged footers would hide a gap.  Many files need no
+    more Spark jobs than one.
     """
-    files = spark.read.parquet(path).inputFiles() or [path]
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).columns, files)):
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    if not files:
+        check_columns(table.columns, required, path)
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        for file, found in zip(files, pool.map(lambda f: _footer_columns(spark, f), files)):
             check_columns(found, required, file)
 
 
