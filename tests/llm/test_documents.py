@@ -232,3 +232,30 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     kept = corpus_pipeline.run(spark, sf0001).select("doc_id").distinct().count()
     assert 0.7 * docs.count() < kept < docs.count()
+
+
+def test_pipeline_stages_keep_odd_rows_and_clashing_columns(spark, scratch):
+    text = " ".join(f"word{k}" for k in range(40))
+    rows = [
+        (1, text),
+        (2, text + " more"),
+        (2, "a text of its own under an id that another row has too"),
+        (3, text),
+        (4, None),
+        (5, ""),
+        (5, ""),
+        (None, "write to ann@mail.example now"),
+    ]
+    docs = spark.createDataFrame([(i, t, "mine", 7, "x", "y", -1) for i, t in rows], "doc_id long, text string, personal_data string, toxic_score int, toxic_sentences string, band string, n_chars long")
+    spark.createDataFrame([(1, 0), (4, 1)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns
+        kept.write.parquet(f"{scratch}/{name}")
+        docs = spark.read.parquet(f"{scratch}/{name}")
+    found = sorted(map(tuple, docs.collect()), key=str)
+    want = [(i, t and t.replace("ann@mail.example", "[EMAIL]")) for i, t in rows if i != 3]
+    assert found == sorted([(i, t, "mine", 7, "x", "y", None if t is None else len(t)) for i, t in want], key=str)
+    assert {r["doc_id"] for r in corpus_pipeline.STAGES[-1][1](spark, docs, scratch).collect()} >= {1, 2, 4, 5}
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), scratch).count() == 0
