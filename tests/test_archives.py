@@ -12,6 +12,8 @@ import zipfile
 import duckdb
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.utils import AnalysisException
 
 from tests.helpers import assert_same_rows
 from tripscope.plans import archives, bike
@@ -112,6 +114,8 @@ def test_month_range_listing(spark, scratch):
     listed = read_monthly_archives(spark, scratch, "202102", "202104").select("path").collect()
     assert sorted(os.path.basename(r["path"])[:6] for r in listed) == ["202102", "202103"]
     assert read_monthly_archives(spark, scratch, "201901", "201902").count() == 0
+    with pytest.raises(AnalysisException):
+        read_monthly_archives(spark, os.path.join(scratch, "mistyped"), "202102", "202104")
 
 
 def test_encrypted_archive_gives_only_its_status_row(spark):

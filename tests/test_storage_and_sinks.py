@@ -129,8 +129,10 @@ def test_every_file_of_a_delivery_is_checked(spark, sf001, scratch):
         read_ride_trips(spark, folder)
 
 
-def test_report_csv_tells_empty_from_null(spark, scratch):
-    report = spark.createDataFrame([("", 1), (None, 2), ("Y", 3)], "flag string, n int")
+def test_report_csv_gives_every_text_back(spark, scratch):
+    # Made-up flags that a CSV file could change.
+    flags = ["", None, "Y", " Y ", "a\nb", "a\r\nb", "a\rb", "\n", "\\N", "\\\\N", "\\N\n", "\\", "a\\", 'say "Y"', '"', '\\"', "a,b", ",", "#", "é\t"]
+    report = spark.createDataFrame([(flag, n) for n, flag in enumerate(flags)], "flag string, n int")
     path = os.path.join(scratch, "report")
     write_report_csv(report, path, ["n"])
     assert_same_rows(_rows(read_report_csv(spark, path, report.schema)), _rows(report))

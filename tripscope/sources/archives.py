@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tripscope.sources.workspace import path_exists
+
 UNPACKED_SCHEMA = (
     "path string, member string, line_no long, value string, readable boolean, error string"
 )
@@ -43,13 +45,16 @@ def read_monthly_archives(spark: SparkSession, folder: str, first: str, last: st
     One glob names exactly the wanted months, so other months are never
     listed or opened.  Spark packs files into tasks by size; an archive
     larger than one task's share still forms a single row, so archives
-    must stay under 2 GiB.  No matching archive gives an empty table.
+    must stay under 2 GiB.  A folder without a matching archive gives an
+    empty table; a folder that does not exist is an error.
     """
     months = ",".join(month_range(first, last))
     pattern = f"{folder.rstrip('/')}/{{{months}}}-*.csv.zip"
     try:
         return spark.read.format("binaryFile").load(pattern)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or not path_exists(spark, folder):
+            raise
         return spark.createDataFrame([], "path string, modificationTime timestamp, length long, content binary")
 
 

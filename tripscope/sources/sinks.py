@@ -14,6 +14,8 @@ from tripscope.schemas import CLEAN_TRIP_COLUMNS, TRIP_TIME_FORMAT
 # Spark's CSV writer trims values by default; labels with meaningful
 # spaces (such as the total-count label) must come back unchanged.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Reports double a quote inside a quoted value, as most CSV readers expect.
+REPORT_CSV = {**KEEP_SPACES, "escape": '"', "header": "true", "timestampNTZFormat": TRIP_TIME_FORMAT}
 
 
 def sort_trips(trips: DataFrame) -> DataFrame:
@@ -73,37 +75,31 @@ def read_counts_tsv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).options(**KEEP_SPACES).option("sep", "\t").csv(path)
 
 
+def _with_texts(report: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """The report with ``pattern`` replaced in its text columns."""
+    texts = [field.name for field in report.schema if isinstance(field.dataType, T.StringType)]
+    return report.withColumns({name: F.regexp_replace(f"`{name}`", pattern, replacement) for name in texts})
+
+
 def write_report_csv(report: DataFrame, path: str, order_by: list, mode: str = "errorifexists") -> None:
     """One CSV file with a header row, ordered by ``order_by``.
 
     The default mode fails when ``path`` already exists.  Reports are small
-    aggregates, so a single writing task is enough.
+    aggregates, so a single writing task is enough.  The text ``\\N``, which
+    stands for NULL when a report is read, gets one more backslash.
     """
-    (
-        report.repartition(1)
-        .sortWithinPartitions(*order_by)
-        .write.mode(mode)
-        .options(**KEEP_SPACES)
-        .option("header", "true")
-        .option("timestampNTZFormat", TRIP_TIME_FORMAT)
-        .csv(path)
-    )
+    ordered = report.repartition(1).sortWithinPartitions(*order_by)
+    _with_texts(ordered, r"^(\\+N)\z", r"\\$1").write.mode(mode).options(**REPORT_CSV).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A report written by ``write_report_csv``, with its columns typed by ``schema``.
 
     NULL is written as nothing and an empty text as a pair of quotes; both
-    come back as they were.
+    come back as they were, and so do texts with line breaks.
     """
-    return (
-        spark.read.schema(schema)
-        .options(**KEEP_SPACES)
-        .option("header", "true")
-        .option("nullValue", "\\N")
-        .option("timestampNTZFormat", TRIP_TIME_FORMAT)
-        .csv(path)
-    )
+    report = spark.read.schema(schema).options(**REPORT_CSV, nullValue="\\N", multiLine="true").csv(path)
+    return _with_texts(report, r"^\\(\\+N)\z", "$1")
 
 
 def write_trips_parquet(trips: DataFrame, path: str, max_records: int | None = None, mode: str = "errorifexists") -> None:
