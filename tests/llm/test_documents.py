@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tripscope.llm import components, near_texts, packing, personal_data, pieces, samples, sharding, token_files, toxicity
-from tripscope.llm.encoding import tokenizer_path
+from tripscope.llm.encoding import WordEncoder, tokenizer_path
 
 KIND = "doc_id long, text string, start int, ids string, words string, label string"
 
 
+@cache
 def _texts(count=300):
     rng = random.Random(2)
     words = ["".join(rng.choice("abcdeé") for _ in range(rng.randint(1, 8))) for _ in range(400)]
@@ -31,12 +33,17 @@ def documents(spark):
     return spark.createDataFrame([(i, t, 1, None, "x", "y") for i, t in enumerate(_texts())], KIND).repartition(4).cache()
 
 
-def _plain_ids(name, text, end):
+@cache
+def _tokenizer(name):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return tokenizer
+
+
+def _plain_ids(name, text, end):
+    return [*_tokenizer(name).encode(text or "", add_special_tokens=False).ids, end]
 
 
 def test_packing(spark, documents):
@@ -64,6 +71,18 @@ def test_token_files(spark, documents, scratch):
         start += len(ids)
 
 
+@pytest.mark.parametrize("name, drops_spaces", [("byte_bpe_50k.json", False), ("word_bpe_49k.json", True)])
+def test_words_are_encoded_as_in_whole_texts(name, drops_spaces):
+    letters = "ab AÀéß÷×µ.,'*#\n\t  <|>%12ñÉ\u0301▁Ǆſ&$;:!?"
+    draw = random.Random(5)
+    # Made up for the test: marks, control strings and letters in random order.
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 40))) for _ in range(3000)]
+    texts += ["<|endoftext|>, a<|endoftext|>!", "it's, don't! ÉCOLE'S", "\0 a\0b"]
+    codes = WordEncoder(tokenizer_path(name), drops_spaces).encode(texts)
+    for text, code in zip(texts, codes):
+        assert np.frombuffer(code, "<u4").tolist() == _plain_ids(name, text, 0)[:-1]
+
+
 def test_rank_coding():
     values = np.array([0, 255, 256, 65_535, 65_536, 2**24, 2**32 - 1] * 3, np.uint32)
     control, data = token_files.encode_ranks(values)

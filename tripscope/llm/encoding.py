@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,10 @@ STRINGS_AT_ONCE = 16
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 #: White space beside a space, or a space at the end: not every space begins a word.
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)|[^\S ] ")
+#: Letters, then marks: both splitters part these, and no normal form changes them but for their case.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*#%&$]*)")
+#: The bytes that byte-level tokenizers show as themselves; the others follow from character 256 on.
+SHOWN_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: Stands between words that are encoded as one string.
 BREAK = "\x00"
 
@@ -52,6 +57,10 @@ class WordEncoder:
         # A byte-level token has one character for each byte.
         self.widths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
         self.break_id = self.tokenizer.encode(BREAK, add_special_tokens=False).ids
+        self.ignores_case = self._ids(["A"])[0].tolist() == self._ids(["a"])[0].tolist()
+        hidden = [byte for byte in range(256) if byte not in SHOWN_BYTES]
+        self.shown = {byte: 256 + place for place, byte in enumerate(hidden)}
+        self.merge = self.tokenizer.model.tokenize
 
     def _mark(self, text: str) -> str:
         """The text with a break in place of each space between two words."""
@@ -62,7 +71,31 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(code.ids, "<u4") for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _merged(self, part: str, before: str = "") -> bytes:
+        """The ids of a part of text that the tokenizer would not split before merging."""
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(self.shown)
+        return array("I", [token.id for token in self.merge(before + part)]).tobytes()
+
     def _learn(self, words: list[str]) -> None:
+        """Encode new words: plain ones by merging alone, which is much faster, the others as text."""
+        known, ends, others = self.known, {"": b""}, []
+        space = "" if self.drops_spaces else chr(self.shown[ord(" ")])
+        for word in words:
+            plain = PLAIN_WORD.fullmatch(word)
+            if not plain:
+                others.append(word)
+                continue
+            letters, marks = plain.groups()
+            code = known.get(letters)
+            if code is None:
+                code = self._merged(letters.lower() if self.ignores_case else letters, space)
+            if marks not in ends:
+                ends[marks] = self._merged(marks)
+            known[word] = code + ends[marks]
+        self._learn_as_text(others)
+
+    def _learn_as_text(self, words: list[str]) -> None:
         """Encode words many at a time and cut the ids where the words end."""
         groups = [words[at : at + WORDS_JOINED] for at in range(0, len(words), WORDS_JOINED)]
         for at in range(0, len(groups), STRINGS_AT_ONCE):

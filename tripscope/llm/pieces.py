@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tripscope.llm.encoding import text_groups
+from tripscope.llm.memory import frees_memory
 
 MARK = "\u2581"
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-WORDS_KEPT = 400_000
+PARTS_KEPT = 300_000
+BORDERS_KEPT = 500_000
+#: Marks that often stand right behind a word.
+MARKS = ".,;:!?*#%&$\n"
 NEVER = float("inf")
 
 
@@ -39,15 +44,24 @@ class PieceModel:
         ordinary = [i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.ids = {model.id_to_piece(i): i for i in ordinary}
         self.order = {piece: (-model.get_score(i) if len(piece) > 1 else -1.0) for piece, i in self.ids.items()}
-        #: Length of the longest piece that ends with two given characters.
-        self.longest: dict[str, int] = {}
+        #: Lengths of the pieces, the longest first, by their last three characters.
+        self.lengths: dict[str, list[int]] = {}
         for piece in self.ids:
-            self.longest[piece[-2:]] = max(len(piece), self.longest.get(piece[-2:], 0))
-        joined = {mark for piece in self.ids for letter, mark in zip(piece, piece[1:]) if letter.isalpha()}
-        never = [mark for mark in ".,;:!?\n" if mark not in joined]
+            if len(piece) > 2:
+                self.lengths.setdefault(piece[-3:], []).append(len(piece))
+        for ending, sizes in self.lengths.items():
+            sizes[:] = sorted({*sizes, *([2] if ending[1:] in self.ids else [])}, reverse=True)
+        self.lengths |= {piece: [2] for piece in self.ids if len(piece) == 2}
+        pairs = {(a, b) for piece in self.ids for a, b in zip(piece, piece[1:])}
+        behind = {b for a, b in pairs if a.isalpha()}
+        never = re.escape("".join(mark for mark in MARKS if mark not in behind))
+        places = [rf"(?<=[^\W\d_])(?=[{never}])"] if never else []
+        if not any(a == "\n" for a, _ in pairs):
+            places.append(r"(?<=\n)(?=.)")
         #: Places in a word that no piece can span, so that its parts are encoded apart.
-        self.cuts = re.compile(rf"(?<=[^\W\d_])(?=[{re.escape(''.join(never))}])") if never else None
+        self.cuts = re.compile("|".join(places)) if places else None
         self.parts: dict[str, tuple[str, str] | None] = {}
+        self.edges: tuple[dict, dict] = ({}, {})
         self.borders: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
         byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
@@ -70,13 +84,16 @@ class PieceModel:
 
     def _edge(self, piece: str, side: int) -> list[tuple[str, float]]:
         """The parts that ever lay at one end of ``piece``, each with the merge that ended it."""
-        out, until = [], NEVER
-        while True:
-            out.append((piece, until))
-            if len(piece) == 1:
-                return out
-            until = self.order[piece]
-            piece = self.last_merge(piece)[side]
+        if piece not in self.edges[side]:
+            part, out, until = piece, [], NEVER
+            while len(part) > 1:
+                out.append((part, until))
+                until = self.order[part]
+                part = self.last_merge(part)[side]
+            if piece not in self.ids:
+                return [(part, until)]
+            self.edges[side][piece] = [*out, (part, until)]
+        return self.edges[side][piece]
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether the border between two neighbouring pieces survives all merges.
@@ -85,18 +102,22 @@ class PieceModel:
         goes into a merge of its own; of equal merges the leftmost is first.
         """
         if (left, right) not in self.borders:
-            order = self.order.get
-            self.borders[left, right] = not any(
-                (merge := order(a + b)) is not None and merge < a_until and merge <= b_until
-                for a, a_until in self._edge(left, 1)
-                for b, b_until in self._edge(right, 0)
-            )
+            if len(self.borders) >= BORDERS_KEPT:
+                self.borders.clear()
+            order, starts = self.order.get, self._edge(right, 0)
+            self.borders[left, right] = True
+            for a, a_until in self._edge(left, 1):
+                for b, b_until in starts:
+                    merge = order(a + b)
+                    if merge is not None and merge < a_until and merge <= b_until:
+                        self.borders[left, right] = False
+                        return False
         return self.borders[left, right]
 
-    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids (four bytes each) of marked words, sharing the work of common prefixes."""
         out, path, before = {}, [""], ""
-        ids, longest, may_follow = self.ids, self.longest.get, self.may_follow
+        ids, lengths, merged, border = self.ids, self.lengths.get, self.parts.get, self.borders.get
         for word in sorted(words):
             shared = 0
             for a, b in zip(before, word):
@@ -105,10 +126,13 @@ class PieceModel:
                 shared += 1
             del path[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                most = longest(word[end - 2 : end], 0) if end > 1 else 0
-                for begin in range(max(0, end - most), end - 1):
-                    piece = word[begin:end]
-                    if piece in ids and self.last_merge(piece) and (not begin or may_follow(path[begin], piece)):
+                for size in lengths(word[max(0, end - 3) : end]) or lengths(word[max(0, end - 2) : end], ()):
+                    begin = end - size
+                    piece = word[begin:end] if begin >= 0 else ""
+                    if piece not in ids or not (merged(piece) or self.last_merge(piece)):
+                        continue
+                    follows = not begin or border((path[begin], piece))
+                    if follows or follows is None and self.may_follow(path[begin], piece):
                         path.append(piece)
                         break
                 else:
@@ -136,14 +160,16 @@ class PieceModel:
                 split.append([word[1:] for word in MARKED_WORD.findall(MARK + text.replace(" ", MARK))])
             else:
                 split.append(text.split(" ") if text else [])
-        new = set().union(*split) - self.known.keys()
-        if len(new) + len(self.known) > WORDS_KEPT:
-            self.known = {}
-            new = set().union(*split)
-        parts = {word: self.cuts.split(MARK + word) if self.cuts else [MARK + word] for word in new}
-        codes = self.encode_words(list(set().union(*parts.values())))
-        self.known.update((word, b"".join(map(codes.__getitem__, own))) for word, own in parts.items())
-        get = self.known.__getitem__
+        # Parts are remembered, not words: a word returns with ever new marks behind it.
+        parts = {word: (MARK + word,) if word.isalpha() or not self.cuts else self.cuts.split(MARK + word) for word in set().union(*split)}
+        every = set().union(*parts.values())
+        new = every - self.known.keys()
+        if len(new) + len(self.known) > PARTS_KEPT:
+            self.known, new = {}, every
+        self.known.update(self.encode_words(new))
+        known = self.known.__getitem__
+        codes = {word: known(own[0]) if len(own) == 1 else b"".join(map(known, own)) for word, own in parts.items()}
+        get = codes.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
     def decode(self, ids: list[int]) -> str:
@@ -151,11 +177,18 @@ class PieceModel:
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+@cache
+def piece_model(path: str) -> PieceModel:
+    """The model at ``path``, which a worker process keeps with all it has learned for its later tasks."""
+    return PieceModel(path)
+
+
 def _with_column(documents: DataFrame, source: str, name: str, kind, make) -> DataFrame:
     """``documents`` with a column made from another by ``make(batch column) -> arrow array``."""
     kept = [c for c in documents.columns if c != name]
     schema = StructType([*documents.select(*[f"`{c}`" for c in kept]).schema.fields, StructField(name, kind)])
 
+    @frees_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
@@ -177,7 +210,7 @@ def encode_pieces(documents: DataFrame, text_column: str, model: str, ids_column
     """
 
     def make():
-        pieces = PieceModel(model)
+        pieces = piece_model(model)
 
         def encode(column: pa.Array) -> Iterator[pa.Array]:
             texts = [text or "" for text in column.to_pylist()]
@@ -200,7 +233,7 @@ def decode_pieces(documents: DataFrame, ids_column: str, model: str, text_column
     from pyspark.sql.types import StringType
 
     def make():
-        pieces = PieceModel(model)
+        pieces = piece_model(model)
 
         def decode(column: pa.Array) -> Iterator[pa.Array]:
             for at in range(0, len(column), 1000):
