@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tripscope.plans import bike, rides
+from tripscope.schemas import RIDE_SCHEMA
 from tripscope.streaming import bike as bike_streams
 from tripscope.streaming import rides as ride_streams
 from tripscope.streaming.common import run_to_end
@@ -120,6 +122,17 @@ def test_hourly_counts_stream_updates_late_rows(spark, sf001, scratch):
     assert sorted(got) == sorted(want)
 
 
+def test_counts_are_stored_by_the_tasks_that_hold_their_state(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    hours = spark.range(500).selectExpr("CAST(timestamp_seconds(id * 3600) AS TIMESTAMP_NTZ) AS pickup_datetime")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RIDE_SCHEMA if f.name != "pickup_datetime"]
+    hours.select("*", *missing).write.parquet(landing)
+    run_to_end(ride_streams.start_ride_hourly_counts(spark, [landing], out))
+    stored = ride_streams.stored_hourly_counts(spark, out)
+    assert stored.count() == 500
+    assert len(stored.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_archive_stream_takes_each_archive_once(spark, sf001, scratch):
     landing = os.path.join(scratch, "landing")
     parts = _split_table(os.path.join(sf001, "bike_archives.parquet"), os.path.join(scratch, "all"), 3)

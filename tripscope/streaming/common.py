@@ -55,15 +55,16 @@ def start_counts(
 ) -> StreamingQuery:
     """Keep running ``counts`` up to date under ``out``.
 
-    Every batch stores all counts, so readers need its folder alone.  The
-    folder before it stays for readers that have already begun; older ones
-    of this run are removed.
+    Every batch stores all counts, so readers need its folder alone.  Each
+    task stores the counts of its own part of the state: one task for all
+    would hold every part's memory at once.  The folder before it stays for
+    readers that have already begun; older ones of this run are removed.
     """
     written: list[str] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         folder = batch_folder(out, "counts", batch_id)
-        batch.coalesce(1).write.mode("overwrite").parquet(folder)
+        batch.write.mode("overwrite").parquet(folder)
         if folder not in written:
             written.append(folder)
         while len(written) > 2:
