@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from functools import cache
 
@@ -147,6 +148,16 @@ def test_copies_that_repeat_a_passage_are_near_duplicates(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3} | {k: k - k % 2 for k in range(10, 30)}
 
 
+def test_comparing_two_blocks_of_texts_takes_bounded_memory():
+    sets = [(np.arange(k, k + 20, dtype=np.uint64), np.full(20, 1 + k % 2)) for k in range(2 * near_texts.BLOCK)]
+    every = np.arange(len(sets))
+    tracemalloc.start()
+    near_texts.compare_all(sets, every[: near_texts.BLOCK], every[near_texts.BLOCK :], 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150_000_000
+
+
 @pytest.mark.parametrize("block", [near_texts.BLOCK, 100])
 def test_near_duplicates_among_texts_of_one_template(spark, monkeypatch, block):
     monkeypatch.setattr(near_texts, "BLOCK", block)

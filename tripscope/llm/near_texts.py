@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 
 from tripscope.llm.components import connected_components, lowest_reachable
 from tripscope.llm.encoding import text_groups
-from tripscope.llm.memory import frees_memory
+from tripscope.llm.memory import frees_memory, release_unused
 from tripscope.sources.workspace import new_run_dir
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 25, 4
 #: Texts of one band on each side of a full comparison, and shingles compared at once.
-BLOCK = 2048
-COLUMNS = 2048
+BLOCK = 1024
+COLUMNS = 1024
+#: Characters whose shingles are made at once; more take more memory and no less time.
+CHARS = 1_000_000
 #: About 20 MB of remembered words in each task.
 WORDS_KEPT = 120_000
 #: Ids up to this number may be broadcast to pick the texts to compare.
@@ -228,7 +230,7 @@ def near_duplicate_texts(
         known = WordHashes()
         for frame in frames:
             ids, texts = frame["doc_id"], frame["text"].fillna("").tolist()
-            for part in text_groups(texts):
+            for part in text_groups(texts, CHARS):
                 text, shingles, weights, words = weighted_shingles(texts[part], known)
                 count = len(words)
                 bands = list(signature_bands(text, shingles, weights, count))
@@ -268,7 +270,7 @@ def near_duplicate_texts(
     def verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for frame in frames:
-            for part in text_groups((frame["first"] + frame["second"]).tolist()):
+            for part in text_groups((frame["first"] + frame["second"]).tolist(), CHARS):
                 own = frame.iloc[part]
                 sets = text_sets(pd.concat([own["first"], own["second"]]).tolist(), known)
                 alike = np.array([similarity(sets[k], sets[k + len(own)]) for k in range(len(own))])
@@ -310,7 +312,7 @@ def near_duplicate_texts(
     def link_blocks(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         own = frame.drop_duplicates("first")
         texts, known = own["text"].tolist(), WordHashes()
-        sets = [one for part in text_groups(texts) for one in text_sets(texts[part], known)]
+        sets = [one for part in text_groups(texts, CHARS) for one in text_sets(texts[part], known)]
         place = pd.Series(np.arange(len(own)), own["first"].to_numpy())
         found = []
         for _, band in frame.groupby("band"):
@@ -318,6 +320,7 @@ def near_duplicate_texts(
             left, right = np.flatnonzero(block == key[1]), np.flatnonzero(block == key[2])
             if len(left) and len(right):
                 found.append(link_components([sets[k] for k in members], band["component"].to_numpy(), left, right, threshold))
+        release_unused()
         a, b = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
         return pd.DataFrame({"a": a, "b": b})
 
