@@ -476,7 +476,7 @@ gaps AS (
   SELECT *, CAST(coalesce(start_time > lag(start_time) OVER area + INTERVAL 5 MINUTE, true) AS INT) AS begins
   FROM starts WINDOW area AS (PARTITION BY area_lat, area_lng ORDER BY start_time)
 ),
-runs AS (SELECT *, sum(begins) OVER (PARTITION BY area_lat, area_lng ORDER BY start_time ROWS UNBOUNDED PRECEDING) AS run FROM gaps)
+runs AS (SELECT *, sum(begins) OVER (PARTITION BY area_lat, area_lng ORDER BY start_time) AS run FROM gaps)
 SELECT area_lat, area_lng, min(start_time) AS burst_start, max(start_time) AS burst_end, count(*) AS trips
 FROM runs GROUP BY area_lat, area_lng, run
 """
