@@ -53,6 +53,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     A NULL text stays NULL, and so does its length.
     """
     found = personal_data.find_personal_data(_set_apart(docs), "own_text", personal_data.fit_personal_data(docs, "text"))
+    # Stored first: a task that both finds and masks needs two Python workers, and all of them stay in memory for the next stage.
+    found.write.parquet(path := f"{new_run_dir(spark, 'personal-data')}/found")
+    found = spark.read.schema(found.schema).parquet(path)
     masked = found.withColumn("own_text", personal_data.mask_personal_data(F.col("own_text"), F.col("personal_data")))
     return _restored(masked.withColumn("own_n_chars", F.length("own_text").cast("long")), docs.columns)
 

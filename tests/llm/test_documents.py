@@ -264,6 +264,14 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     assert 0.7 * docs.count() < kept < docs.count()
 
 
+def test_pipeline_masks_with_one_python_worker_per_task(spark, scratch):
+    docs = spark.createDataFrame([(1, "write to ann@mail.example now", 29)], "doc_id long, text string, n_chars long")
+    masked = corpus_pipeline.mask_personal_data(spark, docs, scratch)
+    plan = masked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert masked.first()["text"] == "write to [EMAIL] now"
+
+
 def test_pipeline_stages_keep_odd_rows_and_clashing_columns(spark, scratch):
     text = " ".join(f"word{k}" for k in range(40))
     rows = [

@@ -144,12 +144,17 @@ class WordEncoder:
         return [head.tobytes() + found[begin:end] for head, begin, end in zip(heads, bounds, bounds[1:])]
 
 
+def size_groups(sizes: list[int], most: int = 4_000_000) -> list[slice]:
+    """Consecutive runs of items with a total size of about ``most`` each."""
+    runs, begin, total = [], 0, 0
+    for at, size in enumerate(sizes):
+        total += size
+        if total >= most:
+            runs.append(slice(begin, at + 1))
+            begin, total = at + 1, 0
+    return [*runs, slice(begin, len(sizes))] if begin < len(sizes) else runs
+
+
 def text_groups(texts: list[str], most_chars: int = 4_000_000) -> list[slice]:
     """Consecutive runs of texts with about ``most_chars`` characters each."""
-    runs, begin, size = [], 0, 0
-    for at, text in enumerate(texts):
-        size += len(text)
-        if size >= most_chars:
-            runs.append(slice(begin, at + 1))
-            begin, size = at + 1, 0
-    return [*runs, slice(begin, len(texts))] if begin < len(texts) else runs
+    return size_groups([len(text) for text in texts], most_chars)

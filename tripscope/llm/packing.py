@@ -11,10 +11,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripscope.llm.encoding import WordEncoder, text_groups
+from tripscope.llm.encoding import WordEncoder, size_groups
 from tripscope.llm.memory import frees_memory
 from tripscope.sources.workspace import new_run_dir
 
@@ -108,9 +109,10 @@ def pack_partitions(documents: DataFrame, tokenizer: str, end_id: int, capacity:
 
         waiting = 0
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), [text or "" for text in batch.column(1).to_pylist()]
-            for part in text_groups(texts):
-                held.append((ids[part], [code + end for code in encoder.encode(texts[part])]))
+            for part in size_groups(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_pylist()):
+                rows = batch.slice(part.start, part.stop - part.start)
+                codes = encoder.encode([text or "" for text in rows.column(1).to_pylist()])
+                held.append((rows.column(0).to_pylist(), [code + end for code in codes]))
                 waiting += sum(map(len, held[-1][1]))
                 if waiting >= GROUP_BYTES:
                     yield from packed()

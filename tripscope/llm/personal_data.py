@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.llm.memory import frees_memory
 from tripscope.llm.samples import sample_rows
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -297,6 +298,7 @@ def find_personal_data(documents: DataFrame, text_column: str, model: tuple[np.n
     """
     weights, pairs = model
 
+    @frees_memory
     def find(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in columns:
             found, parts, scores, links, at = [], [], [], [], 0
