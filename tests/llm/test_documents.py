@@ -10,6 +10,7 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,23 @@ def test_pieces_match_the_library(spark, documents):
         assert row["decoded"] == (row["text"] or "").replace("▁", " ")
 
 
+def test_pieces_in_use_stay_known_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(pieces, "PARTS_KEPT", 3)
+    model, learned = pieces.PieceModel(tokenizer_path("piece_bpe_32k.model")), []
+    encode_words = model.encode_words
+    monkeypatch.setattr(model, "encode_words", lambda words: learned.append(set(words)) or encode_words(words))
+    model.encode(["one two three"])
+    model.encode(["two three four one"])
+    assert learned == [{"▁one", "▁two", "▁three"}, {"▁four"}]
+
+
+def test_pieces_decode_nulls_and_cut_characters():
+    model = pieces.PieceModel(tokenizer_path("piece_bpe_32k.model"))
+    ids, _ = model.encode(["a \U0001f9ff"])
+    rows = [None, [], ids.tolist(), ids[:-1].tolist()]
+    assert model.decode(pa.array(rows, pa.list_(pa.int32()))).to_pylist() == [None, "", "a \U0001f9ff", "a \ufffd"]
+
+
 def test_sharding(spark, documents):
     text = F.coalesce("text", F.lit(""))
     rows = sharding.shard_documents(spark, documents, "doc_id", F.length(text) + 1, text, 3).collect()

@@ -36,6 +36,23 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def joined_ids(words: pa.ListArray, kinds: pa.Array, codes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and where each text's ids end.
+
+    ``words`` lists the words of every text, ``kinds`` numbers them, and
+    ``codes`` holds the ids of each number, four bytes each.
+    """
+    # All ids of the distinct words in a row, and from where each word of the texts takes its own.
+    ids = np.frombuffer(b"".join(codes), "<u4")
+    sizes = np.array([len(code) // 4 for code in codes], np.int64)
+    begins, of = np.cumsum(sizes) - sizes, kinds.to_numpy()
+    size = sizes[of]
+    ends = np.cumsum(size)
+    found = ids[np.repeat(begins[of] - ends + size, size) + np.arange(size.sum())]
+    last = np.cumsum(pc.fill_null(pc.list_value_length(words), 0).to_numpy())
+    return found, np.r_[0, ends][last]
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with a remembered vocabulary of words.
 
@@ -132,15 +149,8 @@ class WordEncoder:
             self.known, new = {}, kinds
         self._learn(new)
         codes = [self.known[word] for word in kinds]
-        # All ids of the distinct words in a row, and from where each word of the texts takes its own.
-        ids = np.frombuffer(b"".join(codes), "<u4")
-        sizes = np.array([len(code) // 4 for code in codes], np.int64)
-        begins, of = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
-        size = sizes[of]
-        ends = np.cumsum(size)
-        found = ids[np.repeat(begins[of] - ends + size, size) + np.arange(size.sum())].tobytes()
-        last = np.cumsum(pc.fill_null(pc.list_value_length(words), 0).to_numpy())
-        bounds = [0, *(4 * np.r_[0, ends][last]).tolist()]
+        ids, ends = joined_ids(words, coded.indices, codes)
+        found, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
         return [head.tobytes() + found[begin:end] for head, begin, end in zip(heads, bounds, bounds[1:])]
 
 

@@ -16,15 +16,18 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from tripscope.llm.encoding import text_groups
+from tripscope.llm.encoding import joined_ids, size_groups
 from tripscope.llm.memory import frees_memory
 
 MARK = "\u2581"
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-PARTS_KEPT = 300_000
+#: Characters encoded at once; more take more memory.
+CHARS = 2_000_000
+PARTS_KEPT = 200_000
 BORDERS_KEPT = 500_000
 #: Marks that often stand right behind a word.
 MARKS = ".,;:!?*#%&$\n"
@@ -44,14 +47,13 @@ class PieceModel:
         ordinary = [i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.ids = {model.id_to_piece(i): i for i in ordinary}
         self.order = {piece: (-model.get_score(i) if len(piece) > 1 else -1.0) for piece, i in self.ids.items()}
-        #: Lengths of the pieces, the longest first, by their last three characters.
+        #: Lengths of the pieces that a text can end with, the longest first, by its last five characters (fewer if no longer piece fits).
         self.lengths: dict[str, list[int]] = {}
         for piece in self.ids:
-            if len(piece) > 2:
-                self.lengths.setdefault(piece[-3:], []).append(len(piece))
+            if len(piece) > 1:
+                self.lengths.setdefault(piece[-5:], []).append(len(piece))
         for ending, sizes in self.lengths.items():
-            sizes[:] = sorted({*sizes, *([2] if ending[1:] in self.ids else [])}, reverse=True)
-        self.lengths |= {piece: [2] for piece in self.ids if len(piece) == 2}
+            sizes[:] = sorted({*sizes, *(size for size in range(2, len(ending)) if ending[-size:] in self.ids)}, reverse=True)
         pairs = {(a, b) for piece in self.ids for a, b in zip(piece, piece[1:])}
         behind = {b for a, b in pairs if a.isalpha()}
         never = re.escape("".join(mark for mark in MARKS if mark not in behind))
@@ -65,9 +67,10 @@ class PieceModel:
         self.borders: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
         byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
-        self.raw = [byte_of.get(i, b"") for i in every]
+        raw = [byte_of.get(i, b"") for i in every]
         for piece, i in self.ids.items():
-            self.raw[i] = piece.replace(MARK, " ").encode()
+            raw[i] = piece.replace(MARK, " ").encode()
+        self.raw = pa.array(raw, pa.binary())
 
     def last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two pieces whose merge makes ``piece``; None if merging never makes it."""
@@ -126,7 +129,8 @@ class PieceModel:
                 shared += 1
             del path[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for size in lengths(word[max(0, end - 3) : end]) or lengths(word[max(0, end - 2) : end], ()):
+                near = word[max(0, end - 5) : end]
+                for size in lengths(near) or lengths(near[-4:]) or lengths(near[-3:]) or lengths(near[-2:], ()):
                     begin = end - size
                     piece = word[begin:end] if begin >= 0 else ""
                     if piece not in ids or not (merged(piece) or self.last_merge(piece)):
@@ -152,29 +156,35 @@ class PieceModel:
             before = word
         return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts, four bytes each."""
-        split = []
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts in a row, and where each text's ids end."""
+        spaced: list[str | None] = []
         for text in texts:
             if "  " in text or MARK in text or text[:1] == " " or text[-1:] == " ":
-                split.append([word[1:] for word in MARKED_WORD.findall(MARK + text.replace(" ", MARK))])
-            else:
-                split.append(text.split(" ") if text else [])
+                text = " ".join([word[1:] for word in MARKED_WORD.findall(MARK + text.replace(" ", MARK))])
+            spaced.append(text or None)
+        words = pc.split_pattern(pa.array(spaced, pa.string()), " ")
+        coded = words.flatten().dictionary_encode()
         # Parts are remembered, not words: a word returns with ever new marks behind it.
-        parts = {word: (MARK + word,) if word.isalpha() or not self.cuts else self.cuts.split(MARK + word) for word in set().union(*split)}
-        every = set().union(*parts.values())
+        parts = [(MARK + word,) if word.isalpha() or not self.cuts else self.cuts.split(MARK + word) for word in coded.dictionary.to_pylist()]
+        every = {part for own in parts for part in own}
         new = every - self.known.keys()
         if len(new) + len(self.known) > PARTS_KEPT:
-            self.known, new = {}, every
+            self.known = {part: self.known[part] for part in every - new}
         self.known.update(self.encode_words(new))
         known = self.known.__getitem__
-        codes = {word: known(own[0]) if len(own) == 1 else b"".join(map(known, own)) for word, own in parts.items()}
-        get = codes.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        return joined_ids(words, coded.indices, [known(own[0]) if len(own) == 1 else b"".join(map(known, own)) for own in parts])
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids."""
-        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids; NULL stays NULL."""
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+        pieces = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), self.raw.take(ids.flatten()))
+        joined = pc.if_else(ids.is_valid(), pc.binary_join(pieces, b""), None)
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # some ids are no whole characters
+            texts = pa.array([None if text is None else text.decode("utf-8", "replace") for text in joined.to_pylist()], pa.string())
+        return pc.utf8_slice_codeunits(texts, 1)
 
 
 @cache
@@ -213,11 +223,10 @@ def encode_pieces(documents: DataFrame, text_column: str, model: str, ids_column
         pieces = piece_model(model)
 
         def encode(column: pa.Array) -> Iterator[pa.Array]:
-            texts = [text or "" for text in column.to_pylist()]
-            for part in text_groups(texts):
-                codes = pieces.encode(texts[part])
-                offsets = np.r_[0, np.cumsum([len(code) // 4 for code in codes])].astype(np.int32)
-                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(codes), "<i4")))
+            for part in size_groups(pc.fill_null(pc.utf8_length(column), 0).to_pylist(), CHARS):
+                texts = column.slice(part.start, part.stop - part.start).to_pylist()
+                ids, ends = pieces.encode([text or "" for text in texts])
+                yield pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(ids.view("<i4")))
 
         return encode
 
@@ -237,7 +246,7 @@ def decode_pieces(documents: DataFrame, ids_column: str, model: str, text_column
 
         def decode(column: pa.Array) -> Iterator[pa.Array]:
             for at in range(0, len(column), 1000):
-                yield pa.array([None if ids is None else pieces.decode(ids) for ids in column.slice(at, 1000).to_pylist()], pa.string())
+                yield pieces.decode(column.slice(at, 1000))
 
         return decode
 
