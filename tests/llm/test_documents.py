@@ -63,6 +63,19 @@ def test_packing(spark, documents):
     assert len(bins) <= 1.02 * sum(map(len, whole.values())) / 256 + 1
 
 
+def test_pieces_stay_in_place_when_sequences_merge_over_several_rounds(spark, documents):
+    groups = packing.MERGED + 4
+    packed = packing.pack_documents(spark, documents.repartition(groups), "doc_id", "text", tokenizer_path("byte_bpe_50k.json"), 2, 256)
+    sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("size"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert sequences.filter("size != end OR size > 256").count() == 0
+    assert sequences.filter("size <= 128").count() <= 1
+    # Spark expects too many rows of large tables to broadcast them by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = packed.select("*")._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_token_files(spark, documents, scratch):
     folder = os.path.join(scratch, "tokens")
     manifest = token_files.write_token_files(spark, documents, "doc_id", "text", folder, tokenizer_path("word_bpe_49k.json"), 1, True)

@@ -23,6 +23,8 @@ from tripscope.sources.workspace import new_run_dir
 GROUP_BYTES = 64_000_000
 #: Groups whose underfull sequences meet in one round.
 MERGED = 16
+#: Up to this number, the moves of sequences are broadcast, so that the pieces with all their ids stay in place.
+BROADCAST_MOVES = 2_000_000
 #: A sequence number holds its task, its group in the task and its place in the group.
 TASK_BITS, GROUP_BITS = 40, 24
 
@@ -174,6 +176,11 @@ def merge_underfull(spark: SparkSession, pieces: DataFrame, capacity: int) -> Da
         bins = packed.filter("host = sequence_id").select("sequence_id", "size", F.col("parent").alias("group")).filter(F.col("size") < capacity)
     if moves is None:
         return pieces
+    # Stored and counted first: of a chain of joins Spark expects far more rows, and would shuffle the pieces.
+    moves.write.parquet(f"{folder}/moves")
+    moves = spark.read.schema(moves.schema).parquet(f"{folder}/moves")
+    if moves.count() <= BROADCAST_MOVES:
+        moves = F.broadcast(moves)
     placed = pieces.join(moves, "sequence_id", "left")
     return placed.select(
         *[c for c in pieces.columns if c not in ("sequence_id", "offset")],
