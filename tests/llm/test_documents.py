@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tripscope.llm import components, near_texts, packing, personal_data, pieces, samples, sharding, token_files, toxicity
+from tripscope.llm import components, encoding, near_texts, packing, personal_data, pieces, samples, sharding, token_files, toxicity
 from tripscope.llm.encoding import WordEncoder, tokenizer_path
 
 KIND = "doc_id long, text string, start int, ids string, words string, label string"
@@ -98,6 +98,16 @@ def test_words_are_encoded_as_in_whole_texts(name, drops_spaces):
         assert np.frombuffer(code, "<u4").tolist() == _plain_ids(name, text, 0)[:-1]
 
 
+def test_words_in_use_stay_known_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(encoding, "WORDS_KEPT", 3)
+    encoder, learned = WordEncoder(tokenizer_path("byte_bpe_50k.json"), False), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: learned.append(set(words)) or learn(words))
+    for text in ("x red blue", "x red green grey"):
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == _plain_ids("byte_bpe_50k.json", text, 0)[:-1]
+    assert learned == [{"red", "blue"}, {"green", "grey"}]
+
+
 def test_rank_coding():
     values = np.array([0, 255, 256, 65_535, 65_536, 2**24, 2**32 - 1] * 3, np.uint32)
     control, data = token_files.encode_ranks(values)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ STRINGS_AT_ONCE = 16
 
 #: Byte-level tokenizers keep a space with the word behind it: cut before such a space.
 SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-#: White space beside a space, or a space at the end: not every space begins a word.
-LOOSE_SPACE = re.compile(r" (?:\s|\Z)|[^\S ] ")
+#: A space that begins no word.
+LOOSE_SPACE = re.compile(r" (?!\S)")
 #: Letters, then marks: both splitters part these, and no normal form changes them but for their case.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*#%&$]*)")
 #: The bytes that byte-level tokenizers show as themselves; the others follow from character 256 on.
@@ -146,7 +147,8 @@ class WordEncoder:
         kinds = coded.dictionary.to_pylist()
         new = [word for word in kinds if word not in self.known]
         if len(new) + len(self.known) > WORDS_KEPT:
-            self.known, new = {}, kinds
+            # Words that these texts share with earlier ones are the likeliest to come again.
+            self.known = {word: self.known[word] for word in kinds if word in self.known}
         self._learn(new)
         codes = [self.known[word] for word in kinds]
         ids, ends = joined_ids(words, coded.indices, codes)
@@ -154,6 +156,12 @@ class WordEncoder:
         return [head.tobytes() + found[begin:end] for head, begin, end in zip(heads, bounds, bounds[1:])]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str, drops_spaces: bool) -> WordEncoder:
+    """The encoder last asked for, which a worker process keeps with all its words for later tasks."""
+    return WordEncoder(path, drops_spaces)
+
+
 def size_groups(sizes: list[int], most: int = 4_000_000) -> list[slice]:
     """Consecutive runs of items with a total size of about ``most`` each."""
     runs, begin, total = [], 0, 0

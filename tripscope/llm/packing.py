@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripscope.llm.encoding import WordEncoder, size_groups
+from tripscope.llm.encoding import size_groups, word_encoder
 from tripscope.llm.memory import frees_memory
 from tripscope.sources.workspace import new_run_dir
 
@@ -82,7 +82,7 @@ def pack_partitions(documents: DataFrame, tokenizer: str, end_id: int, capacity:
         from pyspark import TaskContext
 
         task, group = TaskContext.get().partitionId(), 0
-        encoder, end = WordEncoder(tokenizer, drops_spaces=False), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer, drops_spaces=False), np.array([end_id], "<u4").tobytes()
         held: list[tuple[list, list[bytes]]] = []
 
         def packed() -> Iterator[pa.RecordBatch]:
